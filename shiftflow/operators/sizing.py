@@ -1,0 +1,23 @@
+"""Join helpers that broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side broadcast on a row-count check; beyond it the join shuffles and
+# adaptive execution may still pick a broadcast from runtime statistics.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``small`` with a broadcast hint if it has at most ``max_rows`` rows.
+
+    The side is cached and counted (reading at most ``max_rows + 1`` rows), so the
+    hint is given only on a checked size; otherwise the plain DataFrame comes back
+    and the join is a shuffle join.
+    """
+    small = small.cache()
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
