@@ -30,11 +30,13 @@ def record_cost() -> F.Column:
     return array_cost_sum("allowances") + array_cost_sum("award_interpretations")
 
 
-def normalize_shifts(records: DataFrame, keep_exact_cost: bool = False) -> DataFrame:
+def normalize_shifts(records: DataFrame, keep_exact_cost: bool = False,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed shift row per landed record, repeated rows included.
 
     With ``keep_exact_cost`` the unrounded ``decimal(24,4)`` cost is kept as
     ``shift_cost_exact`` so that a later check can reject costs that do not fit.
+    ``carry`` names record columns (such as ``fetched_at``) to pass through.
     """
     exact = record_cost()
     cols = [
@@ -46,48 +48,49 @@ def normalize_shifts(records: DataFrame, keep_exact_cost: bool = False) -> DataF
     ]
     if keep_exact_cost:
         cols.append(exact.alias("shift_cost_exact"))
-    return records.select(*cols)
+    return records.select(*cols, *carry)
 
 
-def normalize_breaks(records: DataFrame) -> DataFrame:
+def normalize_breaks(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed break row per element of the records' break arrays."""
     return (records
-            .select(F.col("id").alias("_shift_id"), F.inline("breaks"))
+            .select(F.col("id").alias("_shift_id"), *carry, F.inline("breaks"))
             .select(F.col("id").alias("break_id"),
                     F.col("_shift_id").alias("shift_id"),
                     epoch_ms_to_timestamp("start").alias("break_start"),
                     epoch_ms_to_timestamp("finish").alias("break_finish"),
-                    F.col("paid").alias("is_paid")))
+                    F.col("paid").alias("is_paid"), *carry))
 
 
-def normalize_allowances(records: DataFrame) -> DataFrame:
+def normalize_allowances(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed allowance row per element of the records' allowance arrays."""
     return (records
-            .select(F.col("id").alias("_shift_id"), F.inline("allowances"))
+            .select(F.col("id").alias("_shift_id"), *carry, F.inline("allowances"))
             .select(F.col("id").alias("allowance_id"),
                     F.col("_shift_id").alias("shift_id"),
                     F.col("value").alias("allowance_value"),
-                    F.col("cost").alias("allowance_cost")))
+                    F.col("cost").alias("allowance_cost"), *carry))
 
 
-def normalize_awards(records: DataFrame) -> DataFrame:
+def normalize_awards(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed award-interpretation row per element of the records' award arrays."""
     return (records
-            .select(F.col("id").alias("_shift_id"), F.inline("award_interpretations"))
+            .select(F.col("id").alias("_shift_id"), *carry, F.inline("award_interpretations"))
             .select(F.col("id").alias("award_id"),
                     F.col("_shift_id").alias("shift_id"),
                     parse_date("date").alias("award_date"),
                     F.col("units").alias("award_units"),
-                    F.col("cost").alias("award_cost")))
+                    F.col("cost").alias("award_cost"), *carry))
 
 
-def normalize(records: DataFrame) -> Tables:
+def normalize(records: DataFrame, keep_exact_cost: bool = False,
+              carry: tuple[str, ...] = ()) -> Tables:
     """The four typed tables of a set of nested records, without validation."""
     return Tables(
-        shifts=normalize_shifts(records),
-        breaks=normalize_breaks(records),
-        allowances=normalize_allowances(records),
-        award_interpretations=normalize_awards(records),
+        shifts=normalize_shifts(records, keep_exact_cost, carry),
+        breaks=normalize_breaks(records, carry),
+        allowances=normalize_allowances(records, carry),
+        award_interpretations=normalize_awards(records, carry),
     )
 
 
