@@ -8,8 +8,6 @@ from decimal import Decimal
 
 def norm_value(v):
     if isinstance(v, dt.datetime):
-        if v.tzinfo is None:
-            return ("ts", round(v.timestamp() * 1000))
         return ("ts", round(v.timestamp() * 1000))
     if isinstance(v, float):
         if math.isnan(v):
@@ -17,11 +15,11 @@ def norm_value(v):
         return round(v, 9)
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
-    if isinstance(v, (list, tuple)):
-        return tuple(norm_value(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm_value(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, norm_value(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(norm_value(x) for x in v)
     return v
 
