@@ -108,5 +108,6 @@ def run_page_export_job(spark: SparkSession, base: str) -> DataFrame:
     pages = export_pages(read_tables(spark, base))
     target = scratch_path(spark, "pages")
     pages.write.parquet(target)
-    write_pages(spark.read.parquet(target), f"{target}-json")
-    return spark.read.parquet(target)
+    written = spark.read.schema(pages.schema).parquet(target)
+    write_pages(written, f"{target}-json")
+    return written
