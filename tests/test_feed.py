@@ -116,3 +116,13 @@ def test_export_pages_read_back(spark):
     assert [r.shift_id for r in page_slice(t.shifts, 7, 7).orderBy("position").collect()] == \
         [s[0] for s in want[7:]]
     assert page_slice(t.shifts, 10, 7).count() == 0
+
+
+def test_fast_walk_equals_doubling_walk(spark):
+    import os
+    from shiftflow.sources.tables import read_table
+    for scale in ("sf0.01", "odd"):
+        p = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), "feed_pages")
+        fast = feed.follow_links(p).drop("page_start")
+        slow = feed._walk_by_doubling(p, feed.page_url(F.lit(0), 30)).drop("page_start")
+        assert sorted(tuple(r) for r in fast.collect()) == sorted(tuple(r) for r in slow.collect())
