@@ -91,8 +91,22 @@ def export_pages(tables: Tables, limit: int = PAGE_LIMIT, base_url: str = "") ->
 
 
 def write_pages(pages: DataFrame, target: str) -> None:
-    """Write page bodies as JSON text, one page per line."""
-    pages.select("body").write.mode("overwrite").text(target)
+    """Write page bodies as JSON text, one folder per page (``page_start=<S>``)."""
+    pages.select("page_start", "body").write.mode("overwrite").partitionBy("page_start").text(target)
+
+
+def paged_feed_roundtrip(spark: SparkSession, tables: Tables, target: str,
+                         base_url: str = "http://feed.local", partitions: int = 4) -> DataFrame:
+    """Export the shifts as pages, read them back through the paged feed reader, decode.
+
+    Returns one row per record reached by following the links, in wire form;
+    the records equal ``nest(tables)``.
+    """
+    from shiftflow.sources import feed
+    from shiftflow.sources.paged_feed import read_paged_feed
+    write_pages(export_pages(tables, base_url=base_url), target)
+    log = read_paged_feed(spark, base_url, transport="dir", root=target, partitions=partitions)
+    return feed.unwrap_pages(feed.reached_pages(log)).drop("fetched_at")
 
 
 def run_page_slice(spark: SparkSession, base: str) -> DataFrame:
@@ -103,6 +117,11 @@ def run_nest_shift_records(spark: SparkSession, base: str) -> DataFrame:
     return nest(read_tables(spark, base))
 
 
+def run_paged_feed_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    from shiftflow.session import scratch_path
+    return paged_feed_roundtrip(spark, read_tables(spark, base), scratch_path(spark, "feed-files"))
+
+
 def run_page_export_job(spark: SparkSession, base: str) -> DataFrame:
     from shiftflow.session import scratch_path
     pages = export_pages(read_tables(spark, base))

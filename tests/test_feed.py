@@ -126,3 +126,36 @@ def test_fast_walk_equals_doubling_walk(spark):
         fast = feed.follow_links(p).drop("page_start")
         slow = feed._walk_by_doubling(p, feed.page_url(F.lit(0), 30)).drop("page_start")
         assert sorted(tuple(r) for r in fast.collect()) == sorted(tuple(r) for r in slow.collect())
+
+
+def test_paged_reader_round_trip(spark):
+    import os
+
+    from shiftflow.operators.normalize import nest
+    from shiftflow.plans.export import paged_feed_roundtrip
+    from shiftflow.session import scratch_path
+    from shiftflow.sources.tables import read_tables
+    from tests.helpers import assert_same_rows
+    t = read_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    got = paged_feed_roundtrip(spark, t, scratch_path(spark, "test-feed-files"), partitions=3)
+    cols = ["id", "date", "start", "finish", "breaks", "allowances", "award_interpretations"]
+    assert_same_rows(got.select(*cols).collect(), nest(t).select(*cols).collect(), "round trip")
+    starts = sorted(r.page_start for r in got.select("page_start").distinct().collect())
+    assert starts == list(range(0, 200, 30))
+
+
+def test_paged_reader_page_cap_and_failure(spark):
+    import pytest
+
+    from shiftflow.plans.export import write_pages
+    from shiftflow.session import scratch_path
+    from shiftflow.sources.paged_feed import read_paged_feed
+    day = dt.date(2026, 1, 1)
+    t = tables(spark, [shift(f"s{i:02d}", day, 0, 60) for i in range(10)])
+    root = scratch_path(spark, "test-cap")
+    write_pages(export_pages(t, limit=3), root)
+    ok = read_paged_feed(spark, HOST, transport="dir", root=root, limit=3, partitions=2)
+    assert ok.where("status = 200").count() >= 4
+    with pytest.raises(Exception, match="more than 2 pages"):
+        read_paged_feed(spark, HOST, transport="dir", root=root, limit=3, partitions=1,
+                        max_pages=2).collect()
