@@ -110,3 +110,13 @@ def test_nest_then_normalize_round_trip(spark):
     assert_same_rows(back.shifts.drop("shift_cost").collect(), t.shifts.drop("shift_cost").collect())
     for name in ("breaks", "allowances", "award_interpretations"):
         assert_same_rows(back.get(name).collect(), t.get(name).collect(), name)
+
+
+def test_defaults_fill_only_absent_columns(spark):
+    present = spark.createDataFrame([("b1", U1, None, None, None)], schemas.BREAKS)
+    kept = integrity.apply_defaults("breaks", present).first()
+    assert kept.is_paid is None and kept.break_id == "b1"
+    absent = present.drop("is_paid", "break_id")
+    filled = integrity.apply_defaults("breaks", absent).first()
+    assert filled.is_paid is False
+    assert integrity.conform("breaks", integrity.apply_defaults("breaks", absent)).first().row_id
