@@ -200,6 +200,35 @@ def overlapping_breaks(breaks: DataFrame, bucket_ms: int = OVERLAP_BUCKET_MS,
     return short_pairs.select(*cols).unionByName(long_pairs.select(*cols))
 
 
+def shift_break_minutes(tables: Tables) -> DataFrame:
+    """Per stored shift: its length and its breaks, in whole minutes.
+
+    ``shift_minutes`` and each break's minutes are counted as the KPIs count
+    them (epoch seconds, rounded half away from zero); ``break_share`` is break
+    minutes over shift minutes to 4 places, NULL when the shift has no positive
+    length. Breaks of shifts that are not stored are ignored.
+    """
+    minutes = whole_units("break_start", "break_finish", 60)
+    per_shift = (tables.breaks.groupBy("shift_id")
+                 .agg(F.count(F.lit(1)).alias("breaks"),
+                      F.sum(minutes).alias("break_minutes"),
+                      F.sum(F.when(F.col("is_paid"), minutes).otherwise(0)).alias("paid_break_minutes")))
+    shifts = tables.shifts.select("shift_id", "shift_date",
+                                  whole_units("shift_start", "shift_finish", 60).alias("shift_minutes"))
+    joined = shifts.join(per_shift, "shift_id", "left").select(
+        "shift_id", "shift_date", "shift_minutes",
+        F.coalesce("breaks", F.lit(0)).cast("bigint").alias("breaks"),
+        F.coalesce("break_minutes", F.lit(0)).cast("bigint").alias("break_minutes"),
+        F.coalesce("paid_break_minutes", F.lit(0)).cast("bigint").alias("paid_break_minutes"))
+    share = F.when(F.col("shift_minutes") > 0,
+                   half_up_ratio("break_minutes", "shift_minutes", 4, "decimal(9,4)"))
+    return joined.withColumn("break_share", share)
+
+
+def run_shift_break_minutes(spark, base: str) -> DataFrame:
+    return shift_break_minutes(read_tables(spark, base))
+
+
 def run_daily_shift_summary(spark, base: str) -> DataFrame:
     return daily_shift_summary(read_tables(spark, base))
 
@@ -352,3 +381,19 @@ SELECT a.shift_id, a.break_id AS break_id_a, b.break_id AS break_id_b,
 FROM v a JOIN v b ON a.shift_id = b.shift_id AND a.break_id < b.break_id
  AND a.break_start < b.break_finish AND b.break_start < a.break_finish
 """
+
+SHIFT_BREAK_MINUTES_SQL = f"""
+WITH b AS (SELECT shift_id, count(*) AS breaks,
+                  sum({sqltext.whole_units('break_start', 'break_finish', 60)}) AS bm,
+                  sum(CASE WHEN is_paid THEN {sqltext.whole_units('break_start', 'break_finish', 60)}
+                      ELSE 0 END) AS pm
+           FROM breaks GROUP BY shift_id),
+     s AS (SELECT shift_id, shift_date,
+                  {sqltext.whole_units('shift_start', 'shift_finish', 60)} AS shift_minutes FROM shifts)
+SELECT s.shift_id, s.shift_date, s.shift_minutes, coalesce(b.breaks, 0)::BIGINT AS breaks,
+       coalesce(b.bm, 0)::BIGINT AS break_minutes, coalesce(b.pm, 0)::BIGINT AS paid_break_minutes,
+       CASE WHEN s.shift_minutes > 0 THEN
+            {sqltext.half_up('coalesce(b.bm, 0)', 0, 's.shift_minutes', 4, 'DECIMAL(9,4)')} END
+       AS break_share
+FROM s LEFT JOIN b USING (shift_id)
+"""
