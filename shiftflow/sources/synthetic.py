@@ -1,0 +1,102 @@
+"""Seeded nested shift records for trying the jobs out, built on the cluster.
+
+One shift a day (or ``per_day``) for each of the ``days`` days before
+``as_of``. Every random draw is a hash of the seed, the row number and the
+field, so the output does not depend on how Spark partitions ``spark.range``.
+Distributions (uniform unless stated):
+
+* start 07:00 to 09:45 UTC in 15-minute steps; length 8 h to 11 h 45 min in
+  15-minute steps;
+* one break with probability 0.7, starting 120 to 180 whole minutes into the
+  shift, its length normal with mean 23 and standard deviation 5 minutes, paid
+  with probability 0.5;
+* 0 to 3 allowances and 0 to 3 award interpretations; values and units
+  0.5, 0.75, 1.0 or 1.5; allowance cost 1.0 to 50.0 and award cost 1.0 to
+  100.0 in steps of 0.1; awards dated on the shift's date;
+* ids are version-4 UUIDs.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shiftflow.schemas import MONEY
+
+# Quantity steps used for allowance values and award units.
+QUANTITIES = [0.5, 0.75, 1.0, 1.5]
+
+
+def _uniform(seed: int, row: Column, field: str, index: Column | None = None) -> Column:
+    """A deterministic draw in [0, 1) from the seed, row, field (and element index)."""
+    parts = [F.lit(seed), row, F.lit(field)] + ([index] if index is not None else [])
+    return (F.xxhash64(*parts).bitwiseAND(F.lit((1 << 53) - 1)).cast("double")
+            / F.lit(float(1 << 53)))
+
+
+def _pick(u: Column, count: int) -> Column:
+    return F.floor(u * count).cast("int")
+
+
+def _uuid4(seed: int, row: Column, field: str, index: Column | None = None) -> Column:
+    parts = [F.lit(str(seed)), row.cast("string"), F.lit(field)]
+    if index is not None:
+        parts.append(index.cast("string"))
+    h = F.md5(F.concat_ws(":", *parts))
+    variant = F.substring(F.lit("89ab"), (F.conv(F.substring(h, 17, 1), 16, 10).cast("int") % 4) + 1, 1)
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4),
+                       F.concat(F.lit("4"), F.substring(h, 14, 3)),
+                       F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12))
+
+
+def generate_shifts(spark: SparkSession, as_of: dt.date | str, days: int = 360, per_day: int = 1,
+                    seed: int = 42, partitions: int | None = None) -> DataFrame:
+    """Nested shift records in wire form for the ``days`` days before ``as_of``."""
+    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    first = as_of - dt.timedelta(days=days)
+    rows = spark.range(0, days * per_day, numPartitions=partitions).withColumnRenamed("id", "_row")
+    n = F.col("_row")
+    day = F.date_add(F.lit(first), (n / per_day).cast("int"))
+    day_ms = F.unix_date(day).cast("bigint") * 86_400_000
+    start = day_ms + (420 + 15 * _pick(_uniform(seed, n, "start"), 12)).cast("bigint") * 60_000
+    length = (480 + 15 * _pick(_uniform(seed, n, "length"), 16)).cast("bigint") * 60_000
+
+    # Break length: Box-Muller from two draws, in milliseconds.
+    u1 = F.greatest(_uniform(seed, n, "break_u1"), F.lit(1e-12))
+    u2 = _uniform(seed, n, "break_u2")
+    normal = F.sqrt(-2 * F.log(u1)) * F.cos(2 * 3.141592653589793 * u2)
+    break_start = start + (120 + _pick(_uniform(seed, n, "break_at"), 61)).cast("bigint") * 60_000
+    break_ms = F.greatest(F.round((23 + 5 * normal) * 60_000), F.lit(0)).cast("bigint")
+    one_break = F.struct(_uuid4(seed, n, "break").alias("id"), break_start.alias("start"),
+                         (break_start + break_ms).alias("finish"),
+                         (_uniform(seed, n, "paid") < 0.5).alias("paid"))
+    breaks = F.when(_uniform(seed, n, "has_break") < 0.7, F.array(one_break)).otherwise(
+        F.array().cast("array<struct<id:string,start:bigint,finish:bigint,paid:boolean>>"))
+
+    quantities = F.array(*[F.lit(q) for q in QUANTITIES])
+
+    def children(kind: str, top_cost: int, dated: bool) -> Column:
+        count = _pick(_uniform(seed, n, f"{kind}_count"), 4)
+        slots = F.filter(F.sequence(F.lit(1), F.lit(3)), lambda i: i <= count)
+
+        def element(i):
+            cost_steps = top_cost * 10 - 9  # 1.0 .. top_cost in steps of 0.1
+            cost = ((10 + _pick(_uniform(seed, n, f"{kind}_cost", i), cost_steps)) / 10).cast(MONEY)
+            qty = F.element_at(quantities, _pick(_uniform(seed, n, f"{kind}_qty", i), 4) + 1)
+            fields = [_uuid4(seed, n, kind, i).alias("id")]
+            if dated:
+                fields += [F.date_format(day, "yyyy-MM-dd").alias("date"), qty.alias("units")]
+            else:
+                fields += [qty.alias("value")]
+            return F.struct(*fields, cost.alias("cost"))
+        return F.transform(slots, element)
+
+    return rows.select(
+        _uuid4(seed, n, "shift").alias("id"),
+        F.date_format(day, "yyyy-MM-dd").alias("date"),
+        start.alias("start"), (start + length).alias("finish"),
+        breaks.alias("breaks"),
+        children("allowance", 50, False).alias("allowances"),
+        children("award", 100, True).alias("award_interpretations"))

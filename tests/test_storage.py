@@ -116,3 +116,12 @@ def test_backfill_equals_daily_snapshots(spark):
                         allowances=t.allowances.join(kept.select("shift_id"), "shift_id", "left_semi"))
         for r in kpis.kpi_snapshot(sub, day).collect():
             assert got[(r.kpi_name, day)] == r.kpi_value, (r.kpi_name, day)
+
+
+def test_nested_json_records_round_trip(spark):
+    from shiftflow.operators.normalize import nest
+    t = small(spark)
+    path = scratch_path(spark, "test-json")
+    nest(t).write.json(path)
+    back = files.read_nested_records(spark, path)
+    assert back.exceptAll(nest(t)).count() == 0 and nest(t).exceptAll(back).count() == 0

@@ -1,0 +1,38 @@
+"""The seeded record builder: shape, ranges and independence from partitioning."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from shiftflow.operators.normalize import normalize
+from shiftflow.schemas import SHIFT_WIRE
+from shiftflow.sources.synthetic import generate_shifts
+
+
+def test_shape_and_ranges(spark):
+    df = generate_shifts(spark, "2025-01-01", days=400, per_day=5, seed=7)
+    assert df.schema.simpleString() == SHIFT_WIRE.simpleString()
+    rows = df.collect()
+    assert len(rows) == 2000
+    dates = {r.date for r in rows}
+    first = (dt.date(2025, 1, 1) - dt.timedelta(days=400)).isoformat()
+    assert min(dates) == first and max(dates) == "2024-12-31" and len(dates) == 400
+    with_break = sum(1 for r in rows if r.breaks)
+    assert 0.64 < with_break / len(rows) < 0.76
+    for r in rows:
+        start = dt.datetime.fromtimestamp(r.start / 1000, dt.timezone.utc)
+        assert (7, 0) <= (start.hour, start.minute) <= (9, 45) and start.minute % 15 == 0
+        assert 480 <= (r.finish - r.start) / 60000 <= 705
+        assert len(r.allowances) <= 3 and len(r.award_interpretations) <= 3
+        assert all(1 <= a.cost <= 50 and a.value in (0.5, 0.75, 1.0, 1.5) for a in r.allowances)
+        assert all(1 <= w.cost <= 100 and w.date == r.date for w in r.award_interpretations)
+        assert r.id[14] == "4"
+    tables = normalize(df.select("*", F.lit(0).cast("bigint").alias("page_start"),
+                                 F.current_timestamp().alias("fetched_at")))
+    assert tables.shifts.select("shift_id").distinct().count() == 2000
+
+
+def test_same_output_for_any_partitioning(spark):
+    a = generate_shifts(spark, "2025-01-01", days=50, partitions=1)
+    b = generate_shifts(spark, "2025-01-01", days=50, partitions=7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
