@@ -92,7 +92,7 @@ def export_pages(tables: Tables, limit: int = PAGE_LIMIT, base_url: str = "") ->
 
 def write_pages(pages: DataFrame, target: str) -> None:
     """Write page bodies as JSON text, one folder per page (``page_start=<S>``)."""
-    pages.select("page_start", "body").write.mode("overwrite").partitionBy("page_start").text(target)
+    pages.select("page_start", "body").write.partitionBy("page_start").text(target)
 
 
 def paged_feed_roundtrip(spark: SparkSession, tables: Tables, target: str,

@@ -19,8 +19,8 @@ def read_nested_records(spark: SparkSession, path: str, landed: bool = False) ->
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; NULL becomes an empty field."""
-    (df.write.mode("overwrite").option("header", True)
+    """CSV with a header; NULL becomes an empty field. Fails if ``path`` exists."""
+    (df.write.mode("errorifexists").option("header", True)
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("nullValue", "")
      .csv(path))
 

@@ -89,5 +89,6 @@ class TableStore:
         """Append rows; one committed write per call, raising on failure."""
         df.write.mode("append").parquet(self.path(name))
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+    def create(self, name: str, df: DataFrame) -> None:
+        """Write a new table; fails if the table already exists (nothing is replaced)."""
+        df.write.mode("errorifexists").parquet(self.path(name))

@@ -52,9 +52,9 @@ def test_snapshot_append_is_first_write_wins(spark):
     t = small(spark)
     t = t.replace(breaks=t.breaks.where(F.col("break_id") == "b1"))  # one break: no gap KPI
     for name, df in t.items():
-        store.overwrite(name, df)
+        store.create(name, df)
     seeded = [(7, "mean_shift_cost ", D(2027, 1, 1), Decimal("1.00"))]
-    store.overwrite("kpi_history", spark.createDataFrame(seeded, schemas.KPI_HISTORY))
+    store.create("kpi_history", spark.createDataFrame(seeded, schemas.KPI_HISTORY))
     appended, null_rows = append_snapshot(store, "2027-01-01")
     got = sorted((r.kpi_id, r.kpi_name) for r in appended.collect())
     # mean_shift_cost is already stored (after trimming); the gap KPI is NULL.
