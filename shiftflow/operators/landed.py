@@ -33,13 +33,14 @@ def approx_distinct_ids_by_day(landed: DataFrame, rsd: float = 0.01) -> DataFram
 def feed_store_diff(landed: DataFrame, shifts: DataFrame) -> DataFrame:
     """Current landed versions against stored shifts: 'new', 'same' or 'changed'.
 
-    A version matches when its date, start and finish equal the stored row's
-    (NULL never matches); cost and children are not compared.
+    Versions are the distinct normalized shift rows of the current landed
+    records. A version matches when its date, start and finish equal the
+    stored row's (NULL never matches); cost and children are not compared.
     """
     versions = (normalize_shifts(latest_versions(landed))
-                .select(conform_id("shift_id").alias("shift_id"), "shift_date", "shift_start", "shift_finish")
-                .where(F.col("shift_id").isNotNull())
-                .distinct())
+                .distinct()
+                .withColumn("shift_id", conform_id("shift_id"))
+                .where(F.col("shift_id").isNotNull()))
     stored = shifts.select("shift_id", F.col("shift_date").alias("s_date"),
                            F.col("shift_start").alias("s_start"), F.col("shift_finish").alias("s_finish"),
                            F.lit(True).alias("is_stored"))
@@ -144,3 +145,28 @@ SELECT w.id AS award_id, f.id AS shift_id,
        w.units AS award_units, w.cost AS award_cost
 FROM shift_feed f, unnest(f.award_interpretations) AS t(w)
 """
+
+FEED_STORE_DIFF_SQL = f"""
+WITH latest AS ({LATEST_FEED_VERSIONS_SQL}),
+     n AS (SELECT DISTINCT id AS sent,
+                  CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                       THEN try_strptime(date, '%Y-%m-%d')::DATE END AS shift_date,
+                  make_timestamptz(start * 1000) AS shift_start,
+                  make_timestamptz(finish * 1000) AS shift_finish,
+                  try_cast((SELECT sum(x.cost) FROM unnest(allowances) AS t(x))
+                           + (SELECT sum(x.cost) FROM unnest(award_interpretations) AS t(x))
+                           AS DECIMAL(13,4)) AS shift_cost
+           FROM latest),
+     v AS (SELECT CASE WHEN regexp_full_match(sent, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}')
+                        AND lower(sent) <> '00000000-0000-0000-0000-000000000000'
+                       THEN lower(sent) END AS shift_id, shift_date, shift_start, shift_finish
+           FROM n)
+SELECT v.shift_id, count(*)::BIGINT AS versions,
+       CASE WHEN NOT bool_or(s.shift_id IS NOT NULL) THEN 'new'
+            WHEN bool_and(coalesce(v.shift_date = s.shift_date AND v.shift_start = s.shift_start
+                                   AND v.shift_finish = s.shift_finish, false)) THEN 'same'
+            ELSE 'changed' END AS status
+FROM v LEFT JOIN shifts s ON s.shift_id = v.shift_id
+WHERE v.shift_id IS NOT NULL
+GROUP BY v.shift_id
+"""
