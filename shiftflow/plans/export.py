@@ -130,3 +130,30 @@ def run_page_export_job(spark: SparkSession, base: str) -> DataFrame:
     written = spark.read.schema(pages.schema).parquet(target)
     write_pages(written, f"{target}-json")
     return written
+
+
+PAGE_SLICE_SQL = """
+SELECT * FROM (SELECT (row_number() OVER (ORDER BY shift_date, shift_id) - 1)::BIGINT AS position, *
+               FROM shifts)
+WHERE position >= 60 AND position < 90
+"""
+
+NEST_SHIFT_RECORDS_SQL = """
+SELECT s.shift_id AS id, strftime(s.shift_date, '%Y-%m-%d') AS date,
+       epoch_ms(s.shift_start) AS start, epoch_ms(s.shift_finish) AS finish,
+       coalesce((SELECT list({'id': b.break_id, 'start': epoch_ms(b.break_start),
+                              'finish': epoch_ms(b.break_finish), 'paid': b.is_paid}
+                             ORDER BY b.break_id NULLS FIRST, b.break_start NULLS FIRST,
+                                      b.break_finish NULLS FIRST, b.is_paid NULLS FIRST)
+                 FROM breaks b WHERE b.shift_id = s.shift_id), []) AS breaks,
+       coalesce((SELECT list({'id': a.allowance_id, 'value': a.allowance_value, 'cost': a.allowance_cost}
+                             ORDER BY a.allowance_id NULLS FIRST, a.allowance_value NULLS FIRST,
+                                      a.allowance_cost NULLS FIRST)
+                 FROM allowances a WHERE a.shift_id = s.shift_id), []) AS allowances,
+       coalesce((SELECT list({'id': w.award_id, 'date': strftime(w.award_date, '%Y-%m-%d'),
+                              'units': w.award_units, 'cost': w.award_cost}
+                             ORDER BY w.award_id NULLS FIRST, strftime(w.award_date, '%Y-%m-%d') NULLS FIRST,
+                                      w.award_units NULLS FIRST, w.award_cost NULLS FIRST)
+                 FROM award_interpretations w WHERE w.shift_id = s.shift_id), []) AS award_interpretations
+FROM shifts s
+"""
