@@ -157,3 +157,13 @@ SELECT s.shift_id AS id, strftime(s.shift_date, '%Y-%m-%d') AS date,
                  FROM award_interpretations w WHERE w.shift_id = s.shift_id), []) AS award_interpretations
 FROM shifts s
 """
+
+# The records come back in feed order, 30 to a page, as the nested form of the tables.
+PAGED_FEED_ROUNDTRIP_SQL = f"""
+WITH n AS ({NEST_SHIFT_RECORDS_SQL}),
+     p AS (SELECT *, (row_number() OVER (ORDER BY date, id) - 1) AS pos FROM n)
+SELECT 'http://feed.local' AS feed_base, (pos // 30 * 30)::BIGINT AS page_start,
+       (pos % 30)::INTEGER AS position, id, date, start, finish, breaks, allowances,
+       award_interpretations
+FROM p
+"""

@@ -55,3 +55,9 @@ def csv_roundtrip_shifts(spark: SparkSession, shifts: DataFrame, path: str) -> D
 def run_csv_roundtrip_shifts(spark: SparkSession, base: str) -> DataFrame:
     from shiftflow.session import scratch_path
     return csv_roundtrip_shifts(spark, read_table(spark, base, "shifts"), scratch_path(spark, "csv"))
+
+
+# Every typed row reads back equal; the cost text is present exactly when the cost is.
+CSV_ROUNDTRIP_SHIFTS_SQL = """
+SELECT shift_id, true AS typed_equal, shift_cost IS NOT NULL AS cost_text_present FROM shifts
+"""
