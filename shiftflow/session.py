@@ -55,3 +55,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder for one run under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/shiftflow-work/{label}-{uuid.uuid4().hex}"
+
+
+def stage(df, label: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder
+    and read it back: the lineage is cut, and later readers prune columns.
+
+    Unlike ``DataFrame.checkpoint()`` (serialized rows), every reader of the
+    staged data scans only the columns it uses. Row order is not kept.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
