@@ -155,49 +155,67 @@ def break_outside_shift(tables: Tables) -> DataFrame:
                     F.when(negative, "negative").otherwise("outside").alias("problem")))
 
 
-# Overlap search cuts time into buckets; a break covering more than this many
-# buckets is matched on its shift id alone instead of being spread over buckets.
-OVERLAP_BUCKET_MS = 3_600_000
-OVERLAP_MAX_BUCKETS = 48
-
-
-def overlapping_breaks(breaks: DataFrame, bucket_ms: int = OVERLAP_BUCKET_MS,
-                       max_buckets: int = OVERLAP_MAX_BUCKETS) -> DataFrame:
+def _ranks_in_order(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Rank of every data row, and the data rows before every query row, in one order.
+
+    ``rows`` has a boolean ``_data`` column; data rows get ``_before`` = their
+    0-based rank among data rows, query rows get ``_before`` = the number of data
+    rows ordered before them. One range-partitioned sort, checkpointed so that
+    partition order is stable; per-partition counts (one row per partition)
+    give the offsets, and a window within each sorted partition the rest.
+    """
+    from shiftflow.session import checkpoint_dir
+    checkpoint_dir(rows.sparkSession)
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = (ordered.withColumn("_mid", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright("_mid", 33))
+              .withColumn("_d", F.col("_data").cast("bigint")))
+    per_part = tagged.groupBy("_part").agg(F.sum("_d").alias("_n"))
+    # One row per partition: a single ordered window over it is tiny.
+    offsets = per_part.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
+                              .alias("_offset"))
+    within = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn("_before", F.col("_offset") + F.coalesce(F.sum("_d").over(within), F.lit(0)))
+            .drop("_mid", "_part", "_d", "_offset"))
+
+
+def overlapping_breaks(breaks: DataFrame) -> DataFrame:
     """Pairs of breaks of one shift whose times overlap, with the overlap in ms.
 
-    A range join without comparing all pairs of a shift: each break is spread
-    over the time buckets it covers and joined on ``(shift_id, bucket)``. A pair
-    is reported only from the bucket holding the later of the two starts, which
-    both breaks cover, so every overlapping pair appears exactly once. The rare
-    very long breaks are matched on ``shift_id`` alone.
+    Ordered by ``(shift_id, start, break_id)``, the breaks that overlap ``a`` and
+    start no earlier are exactly those whose start lies in ``[a.start, a.finish)``:
+    a run of consecutive ranks right after ``a``. One sort ranks every break and
+    places a query row at ``(shift_id, a.finish)`` to find where that run ends;
+    each break then lists exactly its partners' ranks, which a join on the
+    (unique) rank turns into pairs. Nothing compares breaks that do not overlap,
+    and no shift's breaks are gathered into one task.
     """
     valid = (breaks.where(F.col("break_finish") > F.col("break_start"))
              .select("shift_id", "break_id",
-                     F.unix_millis("break_start").alias("s"),
-                     F.unix_millis("break_finish").alias("f")))
-    first_b = F.floor(F.col("s") / bucket_ms)
-    last_b = F.floor((F.col("f") - 1) / bucket_ms)
-    valid = valid.withColumn("long", (last_b - first_b + 1) > max_buckets)
-    short = valid.where(~F.col("long")).select(
-        "*", F.explode(F.sequence(first_b.cast("bigint"), last_b.cast("bigint"))).alias("bucket"))
-
-    def _pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        a = left.select(*[F.col(k) for k in keys], F.col("break_id").alias("break_id_a"),
-                        F.col("s").alias("sa"), F.col("f").alias("fa"), F.col("long").alias("la"))
-        b = right.select(*[F.col(k) for k in keys], F.col("break_id").alias("break_id_b"),
-                         F.col("s").alias("sb"), F.col("f").alias("fb"), F.col("long").alias("lb"))
-        return (a.join(b, keys, "inner")
-                .where((F.col("break_id_a") < F.col("break_id_b"))
-                       & (F.col("sa") < F.col("fb")) & (F.col("sb") < F.col("fa"))))
-
-    short_pairs = _pairs(short, short, ["shift_id", "bucket"]).where(
-        F.col("bucket") == F.floor(F.greatest("sa", "sb") / bucket_ms))
-    long_rows = valid.where(F.col("long"))
-    long_pairs = (_pairs(long_rows, valid, ["shift_id"])
-                  .unionByName(_pairs(valid, long_rows, ["shift_id"]).where(~F.col("la"))))
-    cols = [F.col("shift_id"), F.col("break_id_a"), F.col("break_id_b"),
-            (F.least("fa", "fb") - F.greatest("sa", "sb")).cast("bigint").alias("overlap_ms")]
-    return short_pairs.select(*cols).unionByName(long_pairs.select(*cols))
+                     F.unix_millis("break_start").alias("s"), F.unix_millis("break_finish").alias("f")))
+    data = valid.select("shift_id", F.col("s").alias("_key"), F.lit(1).alias("_kind"), "break_id",
+                        F.lit(True).alias("_data"))
+    queries = valid.select("shift_id", F.col("f").alias("_key"), F.lit(0).alias("_kind"), "break_id",
+                           F.lit(False).alias("_data"))
+    ranked = _ranks_in_order(data.unionByName(queries), ["shift_id", "_key", "_kind", "break_id"])
+    rank = ranked.where("_data").select("break_id", F.col("_before").alias("rank"))
+    run_end = ranked.where(~F.col("_data")).select("break_id", (F.col("_before") - 1).alias("last"))
+    spans = (valid.join(rank, "break_id").join(run_end, "break_id")
+             .where(F.col("last") > F.col("rank")))
+    partners = spans.select(F.col("break_id").alias("a_id"), F.col("s").alias("sa"),
+                            F.col("f").alias("fa"),
+                            F.explode(F.sequence(F.col("rank") + 1, F.col("last"))).alias("rank"))
+    other = valid.join(rank, "break_id").select("rank", F.col("break_id").alias("b_id"),
+                                                F.col("shift_id"), F.col("s").alias("sb"),
+                                                F.col("f").alias("fb"))
+    pairs = partners.join(other, "rank")
+    return pairs.select(
+        "shift_id",
+        F.least("a_id", "b_id").alias("break_id_a"),
+        F.greatest("a_id", "b_id").alias("break_id_b"),
+        (F.least("fa", "fb") - F.col("sb")).cast("bigint").alias("overlap_ms"))
 
 
 def shift_break_minutes(tables: Tables) -> DataFrame:

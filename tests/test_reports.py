@@ -17,6 +17,9 @@ def test_overlapping_breaks_matches_all_pairs(spark):
         length = rng.choice([rng.randrange(60, 3000), rng.randrange(3 * 86400, 6 * 86400), -30, 0])
         ms = rng.randrange(1000) / 1000
         b.append(brk(f"b{i:03d}", sid, start + ms, start + length))
+    # Ties: equal starts and finishes, and a break starting exactly where another ends.
+    b += [brk("t1", "s99", base, base + 60), brk("t2", "s99", base, base + 60),
+          brk("t3", "s99", base + 60, base + 90), brk("t4", "s99", base + 30, base + 61)]
     t = tables(spark, breaks=b)
     got = sorted(tuple(r) for r in reports.overlapping_breaks(t.breaks).collect())
     valid = [x for x in b if x[3] > x[2]]
