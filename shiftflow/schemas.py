@@ -1,4 +1,4 @@
-"""Wire schema of feed records and the contracts of the stored tables."""
+"""Wire schema of feed records and the definitions of the stored tables."""
 
 from pyspark.sql import types as T
 

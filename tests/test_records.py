@@ -91,11 +91,11 @@ def test_validation_outcomes(spark):
             rec(U2), rec(U2, start=7),                      # same id twice, same fetch
             rec(U3),                                        # already stored
             rec("bad-id")]
-    judged = integrity.judge(normalize(landed(spark, rows), keep_exact_cost=True), stored)
-    shifts = sorted((r.row_id_sent, r.outcome) for r in judged["shifts"].collect())
+    assessed = integrity.assess(normalize(landed(spark, rows), keep_exact_cost=True), stored)
+    shifts = sorted((r.row_id_sent, r.outcome) for r in assessed["shifts"].collect())
     assert shifts == sorted([(U1, "missing_value"), (U2, "duplicate_key"), (U2, "duplicate_key"),
                              (U3, "already_stored"), ("bad-id", "bad_type")])
-    assert [r.outcome for r in judged["breaks"].collect()] == ["missing_parent"]
+    assert [r.outcome for r in assessed["breaks"].collect()] == ["missing_parent"]
 
 
 def test_nest_then_normalize_round_trip(spark):
