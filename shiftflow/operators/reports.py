@@ -160,15 +160,16 @@ def _ranks_in_order(rows: DataFrame, order: list[str]) -> DataFrame:
 
     ``rows`` has a boolean ``_data`` column; data rows get ``_before`` = their
     0-based rank among data rows, query rows get ``_before`` = the number of data
-    rows ordered before them. One range-partitioned sort, checkpointed so that
-    partition order is stable; per-partition counts (one row per partition)
-    give the offsets, and a window within each sorted partition the rest.
+    rows ordered before them. One range-partitioned sort; right after it each
+    row records its partition and place in it, and the result is staged.
+    Per-partition counts (one row per partition) give the offsets, and a
+    window within each partition the rest.
     """
-    from shiftflow.session import checkpoint_dir
-    checkpoint_dir(rows.sparkSession)
+    from shiftflow.session import stage
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = (ordered.withColumn("_mid", F.monotonically_increasing_id())
+    ordered = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = (stage(ordered, "ranks")
               .withColumn("_part", F.shiftright("_mid", 33))
               .withColumn("_d", F.col("_data").cast("bigint")))
     per_part = tagged.groupBy("_part").agg(F.sum("_d").alias("_n"))

@@ -1,10 +1,9 @@
 """Exporting stored shifts as feed pages, and reading one page of them.
 
 Feed order is ``shift_date`` then ``shift_id``. Whole-table positions come
-from a range-partitioned sort that is checkpointed once: each partition's row
-count (one small row per partition) gives its starting offset, and
-``monotonically_increasing_id`` carries the partition number and the row's
-index within it. So positions need neither a global ``row_number`` (one task)
+from one range-partitioned sort: each row records its partition and its index
+within it (``monotonically_increasing_id`` right after the sort), and each
+partition's row count (one small row per partition) gives its starting offset. So positions need neither a global ``row_number`` (one task)
 nor a per-date window (one task per busy date).
 """
 
@@ -21,21 +20,29 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33
 
 
 def with_positions(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """``df`` with a 0-based ``position`` in the total order given by ``order``."""
-    from shiftflow.session import checkpoint_dir
-    checkpoint_dir(df.sparkSession)
+    """``df`` with a 0-based ``position`` in the total order given by ``order``.
+
+    The rows are range-partitioned and sorted by ``order``; in the same stage
+    each row records its partition and its index within it, and the result is
+    staged as Parquet. Partition sizes (one small row per partition) give each
+    partition's starting offset.
+    """
+    from shiftflow.session import stage
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", _ROW_BITS)) \
-                   .withColumn("_row", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+    mid = F.monotonically_increasing_id()
+    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn("_mid", mid)
+               .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+               .withColumn("_row", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+               .drop("_mid"))
+    tagged = stage(ordered, "positions")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single ordered window over it is tiny.
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
                            .alias("_offset"))
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn("position", F.col("_offset") + F.col("_row"))
-            .drop("_mid", "_part", "_row", "_offset"))
+            .drop("_part", "_row", "_offset"))
 
 
 def page_slice(shifts: DataFrame, start: int = 60, limit: int = 30) -> DataFrame:
