@@ -159,3 +159,21 @@ def test_paged_reader_page_cap_and_failure(spark):
     with pytest.raises(Exception, match="more than 2 pages"):
         read_paged_feed(spark, HOST, transport="dir", root=root, limit=3, partitions=1,
                         max_pages=2).collect()
+
+
+def test_missing_ids_get_fresh_uuids(spark):
+    import re
+    no_id = record(1, [{"start": 1, "finish": 2}, {"id": "b-kept", "start": 1, "finish": 2}])
+    del no_id["id"]
+    no_id["allowances"] = [{"value": 1.0, "cost": 2}]
+    no_id["award_interpretations"] = [{"id": None, "date": "2026-01-01", "units": 1.0, "cost": 3}]
+    p = pages(spark, [(HOST, url(0), 200, body(0, [no_id, record(2)], nxt=False))])
+    rows = feed.unwrap_pages(feed.reached_pages(p), absent_paid=False, fill_ids=True) \
+        .orderBy("position").collect()
+    uuid4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
+    assert uuid4.match(rows[0].id) and rows[1].id == record(2)["id"]
+    assert uuid4.match(rows[0].breaks[0].id) and rows[0].breaks[1].id == "b-kept"
+    assert uuid4.match(rows[0].allowances[0].id)
+    assert rows[0].award_interpretations[0].id is None          # explicit null stays NULL
+    plain = feed.unwrap_pages(feed.reached_pages(p)).orderBy("position").first()
+    assert plain.id is None and plain.breaks[0].id is None
