@@ -120,3 +120,22 @@ def test_defaults_fill_only_absent_columns(spark):
     filled = integrity.apply_defaults("breaks", absent).first()
     assert filled.is_paid is False
     assert integrity.conform("breaks", integrity.apply_defaults("breaks", absent)).first().row_id
+
+
+def test_late_arrival_boundaries(spark):
+    from shiftflow.operators.landed import feed_late_arrivals
+    from shiftflow.streaming.feed_streams import daily_cost_with_late_cutoff
+    day = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    a = [("x1", 1.0, Decimal("2.5"))]
+    rows = [rec(U1, date="2026-03-01", fetched=day + dt.timedelta(days=8) - dt.timedelta(microseconds=1),
+                allowances=a),
+            rec(U2, date="2026-03-01", fetched=day + dt.timedelta(days=8), allowances=a),
+            rec(U3, date="2026-03-01", fetched=day + dt.timedelta(days=7, hours=23)),
+            rec(U3, date="2026-03-01", fetched=day + dt.timedelta(days=7, hours=23))]  # repeated row
+    df = landed(spark, rows)
+    late = feed_late_arrivals(df).first()
+    # delay in calendar days: 7, 8 and 7; only the 8-day one is over seven days
+    assert (late.records, late.late_records, late.max_delay_days) == (3, 1, 8)
+    daily = daily_cost_with_late_cutoff(df).first()
+    # dropped from 00:00 UTC on shift date + 8 days
+    assert (daily.records, daily.late_dropped, daily.allowance_cost) == (2, 1, Decimal("2.5"))
