@@ -88,7 +88,8 @@ def _read(path: str) -> bytes:
 
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """Per document: id and token ids of the whole text (NULL and empty texts: no ids).
+    """Per document: id, token ids of the whole text (NULL and empty texts: none), and ``exact``,
+    whether the ids decode to the text's bytes again.
 
     Strings of special tokens are ordinary text. ``ranks_path`` names a local rank file.
     """
@@ -99,13 +100,17 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                ids = [codec.encode(text or "") for text in part.column(1).to_pylist()]
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                ids = [codec.encode(text) for text in texts]
+                exact = [codec.decode(own) == text.encode() for own, text in zip(ids, texts)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["id", "ids"])
+                    [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())],
+                    names=["id", "ids", "exact"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+    return (rows.mapInArrow(encode, f"id {kind}, ids array<int>, exact boolean")
+            .withColumnRenamed("id", id_col))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id",
