@@ -12,6 +12,7 @@ snapshot to ``STORE`` and needs ``spark.checkpoint.dir`` set to a shared folder.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from shiftflow.session import build_session
 
@@ -21,7 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     snap = sub.add_parser("snapshot", help="the six KPIs as of a date")
     snap.add_argument("store")
-    snap.add_argument("--as-of", default="2027-01-01")
+    snap.add_argument("--as-of", default=dt.date.today().isoformat())
     back = sub.add_parser("backfill", help="the KPI snapshot for every day of a range")
     back.add_argument("store")
     back.add_argument("from_date")
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     ingest = sub.add_parser("ingest", help="load the paged feed's fetch log into the store")
     ingest.add_argument("landing")
     ingest.add_argument("store")
-    ingest.add_argument("--as-of", default="2027-01-01")
+    ingest.add_argument("--as-of", default=dt.date.today().isoformat())
     args = parser.parse_args(argv)
 
     spark = build_session(f"shiftflow-{args.command}")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from shiftflow.schemas import KPI_VALUE, MONEY_SUM, NIL_ID, UUID_PATTERN
 
-_DATE_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# The first and last millisecond of the years 1 to 9999.
+_TIMESTAMP_RANGE_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _col(c: str | Column) -> Column:
@@ -25,8 +27,8 @@ def parse_date(c: str | Column) -> Column:
 
 
 def epoch_ms_to_timestamp(c: str | Column) -> Column:
-    """Exact UTC instant from epoch milliseconds; NULL stays NULL."""
-    return F.timestamp_millis(_col(c))
+    """Exact UTC instant from epoch milliseconds; NULL for NULL and outside the years 1 to 9999."""
+    return F.when(_col(c).between(*_TIMESTAMP_RANGE_MS), F.timestamp_millis(_col(c)))
 
 
 def timestamp_to_epoch_ms(c: str | Column) -> Column:
@@ -39,6 +41,11 @@ def utc_date(c: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without any leading or trailing white space."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
+
+
 def month_start(c: str | Column) -> Column:
     return F.trunc(_col(c), "month")
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from shiftflow import sqltext
 from shiftflow.functions import half_up_ratio, whole_units
-from shiftflow.operators.sizing import bounded_broadcast
 from shiftflow.schemas import KPI_NAMES, KPI_VALUE, MONEY
 from shiftflow.sources.tables import Tables
 
@@ -143,7 +142,7 @@ def next_break_date(breaks: DataFrame, shifts: DataFrame) -> DataFrame:
     spread over the break scan's tasks instead of one window partition.
     """
     per_date = _with_next_date(_break_dates(breaks, shifts))
-    calendar = bounded_broadcast(per_date.select("shift_date", "first_break_id", "next_date"))
+    calendar = per_date.select("shift_date", "first_break_id", "next_date")
     rows = break_shift_dates(breaks, shifts).where(F.col("shift_date").isNotNull())
     joined = rows.join(calendar, "shift_date", "inner")
     carries_next = F.col("break_id") == F.col("first_break_id")

@@ -195,7 +195,7 @@ def overlapping_breaks(breaks: DataFrame) -> DataFrame:
     """
     valid = (breaks.where(F.col("break_finish") > F.col("break_start"))
              .select("shift_id", "break_id",
-                     F.unix_millis("break_start").alias("s"), F.unix_millis("break_finish").alias("f")))
+                     F.unix_micros("break_start").alias("s"), F.unix_micros("break_finish").alias("f")))
     data = valid.select("shift_id", F.col("s").alias("_key"), F.lit(1).alias("_kind"), "break_id",
                         F.lit(True).alias("_data"))
     queries = valid.select("shift_id", F.col("f").alias("_key"), F.lit(0).alias("_kind"), "break_id",
@@ -216,7 +216,7 @@ def overlapping_breaks(breaks: DataFrame) -> DataFrame:
         "shift_id",
         F.least("a_id", "b_id").alias("break_id_a"),
         F.greatest("a_id", "b_id").alias("break_id_b"),
-        (F.least("fa", "fb") - F.col("sb")).cast("bigint").alias("overlap_ms"))
+        (F.floor(F.least("fa", "fb") / 1000) - F.floor(F.col("sb") / 1000)).cast("bigint").alias("overlap_ms"))
 
 
 def shift_break_minutes(tables: Tables) -> DataFrame:

@@ -129,4 +129,4 @@ KPI_NAMES = [
 
 # The nil UUID marks a record whose upstream system had no id for it.
 NIL_ID = "00000000-0000-0000-0000-000000000000"
-UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\\z"

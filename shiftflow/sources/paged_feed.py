@@ -42,6 +42,14 @@ def _http_get(url: str, timeout: float) -> tuple[int, str]:
         return error.code, error.read().decode("utf-8", "replace")
 
 
+def _is_object(body: str) -> bool:
+    """Whether a body arrived whole: a truncated page is no JSON object."""
+    try:
+        return isinstance(json.loads(body), dict)
+    except ValueError:
+        return False
+
+
 def _dir_get(root: str, start: int, limit: int) -> tuple[int, str]:
     """A page body from ``<root>/page_start=<start>/`` on any filesystem Arrow can open."""
     from pyarrow import fs as pafs
@@ -49,7 +57,7 @@ def _dir_get(root: str, start: int, limit: int) -> tuple[int, str]:
     folder = f"{path.rstrip('/')}/page_start={start}"
     info = filesystem.get_file_info(folder)
     if info.type != pafs.FileType.Directory:
-        return 200, json.dumps({"results": [], "links": {}, "start": start, "limit": limit, "size": 0})
+        return _missing_page(filesystem, path, start, limit)
     files = sorted(f.path for f in filesystem.get_file_info(pafs.FileSelector(folder))
                    if not os.path.basename(f.path).startswith((".", "_")))
     for name in files:
@@ -58,6 +66,16 @@ def _dir_get(root: str, start: int, limit: int) -> tuple[int, str]:
     return 500, '{"detail":"empty page file"}'
 
 
+def _missing_page(filesystem, path: str, start: int, limit: int) -> tuple[int, str]:
+    """An empty page past the end of the feed; an error when later pages exist."""
+    from pyarrow import fs as pafs
+    names = (f.base_name for f in filesystem.get_file_info(pafs.FileSelector(path)))
+    later = any(int(name.partition("=")[2]) > start for name in names if name.startswith("page_start="))
+    if later:
+        return 404, '{"detail":"missing page"}'
+    return 200, json.dumps({"results": [], "links": {}, "start": start, "limit": limit, "size": 0})
+
+
 class _Stride(InputPartition):
     def __init__(self, index: int, count: int):
         super().__init__(index)
@@ -90,7 +108,7 @@ class PagedFeedReader(DataSourceReader):
                     status, body = _http_get(url, self.timeout)
             except OSError as error:
                 status, body = -1, str(error)
-            if status == 200:
+            if status == 200 and _is_object(body):
                 return status, body
             time.sleep(min(2 ** attempt, 30) * 0.1)
         raise FeedPageError(f"page at offset {start} failed with status {status}: {body[:200]}")
