@@ -164,7 +164,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # With several blocks, a block meets itself in each of its pairs.
     pairs = F.when(F.col("blocks") > 1, F.filter(pairs, lambda p: p["low"] != p["high"])).otherwise(pairs)
     placed = (tied.join(groups, "root").select("node", "root", F.explode(pairs).alias("pair")))
-    texts = (rows.join(placed, rows["id"] == placed["node"])
+    # The tied documents grow with the table, so they are never broadcast, at any size.
+    texts = (rows.join(placed.hint("merge"), rows["id"] == placed["node"])
              .select(F.xxhash64("root", "pair").alias("block"), "id", F.col("text").cast("binary").alias("text")))
     links = (texts.repartition("block").sortWithinPartitions("block")
              .mapInArrow(_linker(percent, pa.int64()), "a long, b long"))
