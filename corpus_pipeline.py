@@ -32,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     dropped = stage(near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct(),
                     "near-duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # The dropped ids grow with the table, so they are never broadcast.
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
