@@ -90,6 +90,27 @@ def test_wrong_typed_field_is_null(spark):
     assert str(row.allowances[0].cost) == "30.0000"
 
 
+def test_values_of_another_json_type_are_null(spark):
+    bad = {"id": 7, "date": 20260101, "start": "1", "finish": 2.5, "breaks": "none",
+           "allowances": [{"id": "a", "value": "NaN", "cost": "12.5"}, 3],
+           "award_interpretations": [{"id": "w", "date": True, "units": 2, "cost": 1.25}]}
+    p = pages(spark, [(HOST, url(0), 200, body(0, [bad, "text"], nxt=False))])
+    row, other = feed.unwrap_pages(feed.reached_pages(p)).orderBy("position").collect()
+    assert tuple(row)[3:8] == (None, None, None, None, None)
+    assert [x and tuple(x) for x in row.allowances] == [("a", None, None), None]
+    award = row.award_interpretations[0]
+    assert (award.id, award.date, award.units, str(award.cost)) == ("w", None, 2.0, "1.2500")
+    assert tuple(other)[2:10] == (1,) + (None,) * 7
+
+
+def test_decoding_scans_the_chosen_pages_once(spark):
+    import os
+    from shiftflow.sources.tables import read_table
+    p = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "feed_pages")
+    plan = feed.unwrap_pages(feed.reached_pages(p))._jdf.queryExecution().executedPlan().toString()
+    assert sum("ReadSchema" in line and "body:string" in line for line in plan.splitlines()) == 1
+
+
 def test_page_consistency(spark):
     rows = [(HOST, url(0), 200, body(0, [record(1)])),
             (HOST, url(30), 200, body(30, [record(2)], prev=url(5))),
@@ -124,7 +145,8 @@ def test_fast_walk_equals_doubling_walk(spark):
     for scale in ("sf0.01", "odd"):
         p = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale), "feed_pages")
         fast = feed.follow_links(p).drop("page_start")
-        slow = feed._walk_by_doubling(p, feed.page_url(F.lit(0), 30)).drop("page_start")
+        slow = feed._walk_by_doubling(feed.page_links(p), p.select("feed_base").distinct(),
+                                      feed.page_url(F.lit(0), 30)).drop("page_start")
         assert sorted(tuple(r) for r in fast.collect()) == sorted(tuple(r) for r in slow.collect())
 
 
