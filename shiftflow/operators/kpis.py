@@ -12,13 +12,15 @@ KPI names and meanings:
 * ``max_allowance_cost_14d``: largest single allowance on shifts dated no more
   than ``days`` before ``as_of`` (later dates included).
 
-Every KPI is a one-row aggregate; the snapshot stacks them with ``unionByName``.
+Every KPI comes from a one-row aggregate; the snapshot turns each into its rows and
+stacks them.
 Values are rounded half away from zero with exact decimal arithmetic.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -183,11 +185,12 @@ def max_recent_allowance(allowances: DataFrame, shifts: DataFrame,
             .agg(F.max("allowance_cost").cast(MONEY).alias("max_allowance_cost_14d")))
 
 
-def _kpi_row(frame: DataFrame, ordinal: int, value: F.Column, as_of: dt.date) -> DataFrame:
-    return frame.select(F.lit(KPI_NAMES[ordinal]).alias("kpi_name"),
-                        F.lit(as_of).alias("kpi_date"),
-                        value.cast(KPI_VALUE).alias("kpi_value"),
-                        F.lit(ordinal).alias("kpi_order"))
+def _kpi_rows(figures: DataFrame, as_of: dt.date, values: dict[int, F.Column]) -> DataFrame:
+    """One row per KPI, by its place in ``KPI_NAMES``, from a single row of figures."""
+    return figures.select(F.inline(F.array(*[
+        F.struct(F.lit(KPI_NAMES[place]).alias("kpi_name"), F.lit(as_of).alias("kpi_date"),
+                 value.cast(KPI_VALUE).alias("kpi_value"), F.lit(place).alias("kpi_order"))
+        for place, value in values.items()])))
 
 
 def kpi_snapshot(tables: Tables, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -198,21 +201,19 @@ def kpi_snapshot(tables: Tables, as_of: dt.date | str = DEFAULT_AS_OF,
     undefined KPI, and the paid-break count is 0, never NULL.
     """
     as_of = _as_date(as_of)
-    b = _break_figures(tables.breaks)
-    s = _shift_figures(tables.shifts)
-    gap = max_break_gap_days(tables.breaks, tables.shifts)
-    recent = max_recent_allowance(tables.allowances, tables.shifts, as_of, days)
-    rows = [
-        _kpi_row(b, 0, half_up_ratio("minute_sum", "break_count"), as_of),
-        _kpi_row(b, 1, F.coalesce(F.col("paid_count"), F.lit(0)), as_of),
-        _kpi_row(s, 2, half_up_ratio("cost_sum", "cost_count"), as_of),
-        _kpi_row(gap, 3, F.col("max_break_free_shift_period_in_days"), as_of),
-        _kpi_row(s, 4, F.col("min_hours"), as_of),
-        _kpi_row(recent, 5, F.round(F.col("max_allowance_cost_14d"), 2), as_of),
+    parts = [
+        _kpi_rows(_break_figures(tables.breaks), as_of, {
+            0: half_up_ratio("minute_sum", "break_count"),
+            1: F.coalesce("paid_count", F.lit(0))}),
+        _kpi_rows(_shift_figures(tables.shifts), as_of, {
+            2: half_up_ratio("cost_sum", "cost_count"),
+            4: F.col("min_hours")}),
+        _kpi_rows(max_break_gap_days(tables.breaks, tables.shifts), as_of, {
+            3: F.col("max_break_free_shift_period_in_days")}),
+        _kpi_rows(max_recent_allowance(tables.allowances, tables.shifts, as_of, days), as_of, {
+            5: F.round("max_allowance_cost_14d", 2)}),
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    out = reduce(DataFrame.unionByName, parts)
     return out if with_order else out.drop("kpi_order")
 
 

@@ -145,3 +145,18 @@ def test_next_break_date_matches_row_level_definition(spark):
     assert got == want
     gaps = [w[2] for w in want if w[2] is not None]
     assert one(kpis.max_break_gap_days(t.breaks, t.shifts)) == (max(gaps) if gaps else None)
+
+
+def test_fresh_snapshot_passes_the_audit(spark):
+    from pyspark.sql import functions as F
+
+    from shiftflow.plans.kpi_jobs import history_audit
+    day = dt.date(2026, 12, 1)
+    t = tables(spark, [shift("s1", day, 0, 3600, 5), shift("s2", day + dt.timedelta(days=40), 0, 7200, 7)],
+               [brk("b1", "s1", 0, 600, True), brk("b2", "s2", 0, 900)],
+               [allowance("a1", "s1", 9), allowance("a2", "s2", 4)])
+    for as_of in (day, day + dt.timedelta(days=20), day + dt.timedelta(days=90)):
+        stored = kpis.kpi_snapshot(t, as_of).withColumn("kpi_id", F.lit(1))
+        assert history_audit(t, stored).count() == 0
+        changed = stored.withColumn("kpi_value", F.col("kpi_value") + 1)
+        assert history_audit(t, changed).count() == stored.where("kpi_value is not null").count()

@@ -37,6 +37,12 @@ def test_scans_read_only_needed_columns(spark, base):
     assert "ReadSchema: struct<shift_cost:decimal(13,4)>" in plan
 
 
+def test_snapshot_aggregates_each_table_once(spark, base):
+    # The day gap and the recent allowances add a join with the shifts each.
+    plan = plan_text(kpis.kpi_snapshot(read_tables(spark, base)))
+    assert plan.count("FileScan parquet") <= 6
+
+
 def test_no_python_in_query_plans(spark, base):
     t = read_tables(spark, base)
     landed_rows = read_table(spark, base, "shift_feed")
