@@ -2,8 +2,13 @@
 
 A document is the set of its five-word shingles. Each permutation gives two signature
 values, the smallest and the largest hash, so a signature needs half the hash evaluations.
-Documents that agree on a band of values may be similar; all documents tied together by such
-bands are compared exactly, on their full sets.
+Documents that agree on a band of values may be similar, and are compared exactly, on their full
+sets, in two passes:
+
+- every document meets its hub, the document that comes first in most of its bands, and others of
+  that hub. This joins a group of copies at a cost that grows with its size, not with its square;
+- bands that still hold documents of several components are open. Documents tied by open bands
+  meet each other, except those of the largest component, which need no more links.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftflow.llm.components import connected_components
@@ -126,7 +131,53 @@ def _linker(percent: int, id_type: pa.DataType):
 
 def _pairs(links: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p[k] for p in links], id_type) for k in (0, 1)],
-                                      names=["a", "b"])
+                                      names=["node", "root"])
+
+
+def _blocks(docs: Column, shingles: Column) -> Column:
+    """Number of blocks for so many documents with so many shingles."""
+    return F.greatest(F.ceil(docs / BLOCK_DOCS), F.ceil(shingles / BLOCK_SHINGLES))
+
+
+def _with_hubs(ties: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Blocks of documents with one hub, which is in each of them: ``node``, ``block``."""
+    near = ties.where("id != first").groupBy("id").agg(F.mode("first", True).alias("hub"))
+    near = stage(near.join(sizes, "id"), "hubs")
+    hubs = near.groupBy("hub").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), "blocks")
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("own")
+    return (near.join(hubs, "hub").select(F.col("id").alias("node"), "hub", own.alias("own"))
+            .unionByName(hubs.select(F.col("hub").alias("node"), "hub", everywhere))
+            .select("node", F.xxhash64("hub", "own").alias("block")))
+
+
+def _across_components(ties: DataFrame, linked: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Blocks in which documents tied by open bands meet: ``node``, ``block``."""
+    ties = ties.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", "band", "first", F.coalesce("root", "id").alias("component"))
+    bands_open = ties.groupBy("band").agg(
+        (F.min("component") != F.max("component")).alias("open")).where("open")
+    ties = stage(ties.join(bands_open, "band").select("id", "first", "component").distinct(), "open-ties")
+    tied = connected_components(ties.select("id", "first")).withColumnRenamed("node", "id")
+    members = stage(ties.select("id", "component").distinct().join(tied, "id", "left").join(sizes, "id")
+                    .select("id", "component", "n_shingles", F.coalesce("root", "id").alias("tied")), "tied")
+
+    parts = members.groupBy("tied", "component").agg(
+        F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+    groups = parts.groupBy("tied").agg(F.max(F.struct("docs", "shingles", "component")).alias("main"),
+                                       F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"))
+    groups = groups.select(
+        "tied", F.col("main.component").alias("main"), _blocks(F.col("main.docs"), F.col("main.shingles")).alias("low"),
+        _blocks(F.col("docs") - F.col("main.docs"), F.col("shingles") - F.col("main.shingles")).alias("rest"))
+    # The largest component fills the blocks below ``low``, the others those from there on.
+    in_main, spread, last = F.col("component") == F.col("main"), F.xxhash64("id"), F.col("low") + F.col("rest") - 1
+    own = F.when(in_main, F.pmod(spread, "low")).otherwise(F.col("low") + F.pmod(spread, "rest"))
+    others = F.sequence(F.when(in_main, F.col("low")).otherwise(0), last)
+    pairs = F.transform(F.array_remove(others, F.col("own")),
+                        lambda other: F.struct(F.least("own", other).alias("a"), F.greatest("own", other).alias("b")))
+    return (members.join(groups, "tied").withColumn("own", own)
+            .select(F.col("id").alias("node"), "tied", F.explode(pairs).alias("pair"))
+            .select("node", F.xxhash64("tied", "pair").alias("block")))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -138,9 +189,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kept. NULL texts and texts without words have no shingles and no links. Rows that repeat
     an id are rows of their own, in the group of their text. Ids must be comparable.
 
-    Documents with equal sets are represented by one of them. Groups tied by bands are cut
-    into blocks, and every two blocks of a group meet in one task, which returns at most one
-    link per document, so neither tasks nor results grow with the square of a group.
+    Documents with equal sets are represented by one of them. Comparisons are cut into blocks of
+    bounded size, and a block returns at most one link per document.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = stage(rows.mapInArrow(
@@ -149,29 +199,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = stage(signed.where("mark is not null").groupBy("mark").agg(
         F.min("id").alias("id"), F.min_by("bands", "id").alias("bands"),
         F.first("n_shingles").alias("n_shingles")), "shingle-sets")
+    sizes = sets.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"))
     banded = sets.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    tied = connected_components(banded.join(shared, "band").where("id != first").select("id", "first"))
-
-    tied = tied.unionByName(tied.select(F.col("root").alias("node"), "root").distinct())
-    tied = stage(tied.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node"), "tied")
-    groups = tied.groupBy("root").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-                        lambda other: F.struct(F.least(own, other).alias("low"),
-                                               F.greatest(own, other).alias("high")))
-    # With several blocks, a block meets itself in each of its pairs.
-    pairs = F.when(F.col("blocks") > 1, F.filter(pairs, lambda p: p["low"] != p["high"])).otherwise(pairs)
-    placed = (tied.join(groups, "root").select("node", "root", F.explode(pairs).alias("pair")))
-    # The tied documents grow with the table, so they are never broadcast, at any size.
-    texts = (rows.join(placed.hint("merge"), rows["id"] == placed["node"])
-             .select(F.xxhash64("root", "pair").alias("block"), "id", F.col("text").cast("binary").alias("text")))
-    links = (texts.repartition("block").sortWithinPartitions("block")
-             .mapInArrow(_linker(percent, pa.int64()), "a long, b long"))
-    found = connected_components(links)
-
-    groups = (sets.select("mark", "id").join(found, F.col("id") == F.col("node"), "left")
+    ties = stage(banded.join(shared.drop("n"), "band"), "ties")
+
+    def links(placed: DataFrame) -> DataFrame:
+        # The tied documents grow with the table, so they are never broadcast, at any size.
+        texts = (rows.join(placed.hint("merge"), rows["id"] == placed["node"])
+                 .select("block", "id", F.col("text").cast("binary").alias("text")))
+        return (texts.repartition("block").sortWithinPartitions("block")
+                .mapInArrow(_linker(percent, pa.int64()), "node long, root long"))
+
+    linked = connected_components(links(_with_hubs(ties, sizes)))
+    linked = connected_components(linked.unionByName(links(_across_components(ties, linked, sizes))))
+
+    groups = (sets.select("mark", "id").join(linked, F.col("id") == F.col("node"), "left")
               .select("mark", F.coalesce("root", "id").alias("component_id")))
     return (signed.join(groups, "mark", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
