@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftflow.operators.normalize import nest
+from shiftflow.sources.paged_feed import FOLDER_PAGES, read_paged_feed
 from shiftflow.sources.tables import Tables, read_table, read_tables
 
 PAGE_LIMIT = 30
@@ -97,9 +98,11 @@ def export_pages(tables: Tables, limit: int = PAGE_LIMIT, base_url: str = "") ->
         body.alias("body"))
 
 
-def write_pages(pages: DataFrame, target: str) -> None:
-    """Write page bodies as JSON text, one folder per page (``page_start=<S>``)."""
-    pages.select("page_start", "body").write.partitionBy("page_start").text(target)
+def write_pages(pages: DataFrame, target: str, limit: int = PAGE_LIMIT) -> None:
+    """Write pages as JSON lines (``page_start``, ``body``), a thousand pages to a file."""
+    first = F.col("page_start") - F.col("page_start") % (limit * FOLDER_PAGES)
+    (pages.select("page_start", "body", first.alias("first_start")).repartition("first_start")
+     .write.partitionBy("first_start").json(target))
 
 
 def paged_feed_roundtrip(spark: SparkSession, tables: Tables, target: str,
@@ -110,7 +113,6 @@ def paged_feed_roundtrip(spark: SparkSession, tables: Tables, target: str,
     the records equal ``nest(tables)``.
     """
     from shiftflow.sources import feed
-    from shiftflow.sources.paged_feed import read_paged_feed
     write_pages(export_pages(tables, base_url=base_url), target)
     log = read_paged_feed(spark, base_url, transport="dir", root=target, partitions=partitions)
     return feed.unwrap_pages(feed.reached_pages(log)).drop("fetched_at")

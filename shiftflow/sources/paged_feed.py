@@ -11,21 +11,22 @@ feed. The output has the shape of the fetch log (``feed_pages``), so link
 following, decoding and validation apply unchanged.
 
 The transport is pluggable: ``http`` fetches over the network, ``dir`` reads
-page bodies from a folder laid out as ``<root>/page_start=<S>/`` (as the page
-export writes them), which is how the reader is tested here.
+the files that the page export writes: JSON lines of ``page_start`` and ``body``,
+``FOLDER_PAGES`` pages to a folder ``<root>/first_start=<S>/``. There, a partition
+fetches all pages of a folder before it goes on, so each file is read once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 import time
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FETCH_SCHEMA = ("fetch_id bigint, feed_base string, url string, status int, body string, "
                 "fetched_at timestamp")
+FOLDER_PAGES = 1_000
 
 
 class FeedPageError(RuntimeError):
@@ -50,30 +51,24 @@ def _is_object(body: str) -> bool:
         return False
 
 
-def _dir_get(root: str, start: int, limit: int) -> tuple[int, str]:
-    """A page body from ``<root>/page_start=<start>/`` on any filesystem Arrow can open."""
+def _read_folder(root: str, first: int) -> dict[int, str]:
+    """Page bodies by offset, from one folder on any filesystem Arrow can open."""
     from pyarrow import fs as pafs
     filesystem, path = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
-    folder = f"{path.rstrip('/')}/page_start={start}"
-    info = filesystem.get_file_info(folder)
-    if info.type != pafs.FileType.Directory:
-        return _missing_page(filesystem, path, start, limit)
-    files = sorted(f.path for f in filesystem.get_file_info(pafs.FileSelector(folder))
-                   if not os.path.basename(f.path).startswith((".", "_")))
-    for name in files:
-        with filesystem.open_input_stream(name) as handle:
-            return 200, handle.read().decode("utf-8").strip()
-    return 500, '{"detail":"empty page file"}'
-
-
-def _missing_page(filesystem, path: str, start: int, limit: int) -> tuple[int, str]:
-    """An empty page past the end of the feed; an error when later pages exist."""
+    found = {}
+    for file in filesystem.get_file_info(pafs.FileSelector(f"{path}/first_start={first}", allow_not_found=True)):
+        if not file.base_name.startswith((".", "_")):
+            with filesystem.open_input_stream(file.path) as handle:
+                pages = map(json.loads, handle.read().splitlines())
+                found |= {page["page_start"]: page["body"] for page in pages}
+    return found
+
+
+def _last_folder(root: str) -> int:
     from pyarrow import fs as pafs
-    names = (f.base_name for f in filesystem.get_file_info(pafs.FileSelector(path)))
-    later = any(int(name.partition("=")[2]) > start for name in names if name.startswith("page_start="))
-    if later:
-        return 404, '{"detail":"missing page"}'
-    return 200, json.dumps({"results": [], "links": {}, "start": start, "limit": limit, "size": 0})
+    filesystem, path = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+    names = (f.base_name.partition("=") for f in filesystem.get_file_info(pafs.FileSelector(path)))
+    return max((int(value) for name, _, value in names if name == "first_start"), default=-1)
 
 
 class _Stride(InputPartition):
@@ -87,22 +82,36 @@ class PagedFeedReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.base = options["base"]
         self.transport = options.get("transport", "http")
-        self.root = options.get("root", "")
+        self.root = options.get("root", "").rstrip("/")
         self.limit = int(options.get("limit", "30"))
         self.partitions_n = int(options.get("partitions", "8"))
         self.timeout = float(options.get("timeout", "30"))
         self.retries = int(options.get("retries", "3"))
         self.max_pages = int(options["max_pages"]) if "max_pages" in options else None
 
+        self.folder: tuple[int, dict[int, str]] = (-1, {})
+
     def partitions(self):
         return [_Stride(i, self.partitions_n) for i in range(self.partitions_n)]
 
+    def _stored_page(self, start: int) -> tuple[int, str]:
+        """A stored page; an empty page past the end of the feed, an error when later pages exist."""
+        first = start - start % (self.limit * FOLDER_PAGES)
+        if self.folder[0] != first:
+            self.folder = first, _read_folder(self.root, first)
+        pages = self.folder[1]
+        if start in pages:
+            return 200, pages[start]
+        if max(pages, default=-1) > start or _last_folder(self.root) > first:
+            return 404, '{"detail":"missing page"}'
+        return 200, json.dumps({"results": [], "links": {}, "start": start, "limit": self.limit, "size": 0})
+
     def _fetch(self, start: int) -> tuple[int, str]:
         status, body = 0, ""
         for attempt in range(self.retries + 1):
             try:
                 if self.transport == "dir":
-                    status, body = _dir_get(self.root, start, self.limit)
+                    status, body = self._stored_page(start)
                 else:
                     url = f"{self.base}/api/shifts?start={start}&limit={self.limit}"
                     status, body = _http_get(url, self.timeout)
@@ -114,7 +123,8 @@ class PagedFeedReader(DataSourceReader):
         raise FeedPageError(f"page at offset {start} failed with status {status}: {body[:200]}")
 
     def read(self, partition: _Stride):
-        page = partition.index
+        run = FOLDER_PAGES if self.transport == "dir" else 1
+        page = partition.index * run
         while True:
             start = page * self.limit
             status, body = self._fetch(start)
@@ -127,7 +137,7 @@ class PagedFeedReader(DataSourceReader):
                 raise FeedPageError(f"page at offset {start} is not a JSON object") from error
             if not has_next:
                 return
-            page += partition.count
+            page += 1 if (page + 1) % run else (partition.count - 1) * run + 1
             if self.max_pages is not None and page >= self.max_pages:
                 raise FeedPageError(f"the feed has more than {self.max_pages} pages")
 

@@ -1,6 +1,7 @@
 """Values at the edge of what the tables can hold."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -43,10 +44,10 @@ def test_breaks_that_overlap_for_microseconds(spark):
 
 def test_missing_page_before_later_pages_fails(tmp_path):
     """Made-up pages in the feed's form; the second of three is missing."""
-    for start in (0, 4):
-        page = tmp_path / f"page_start={start}"
-        page.mkdir()
-        (page / "part-0.txt").write_text('{"results": [], "links": {"next": "/api/shifts"}}')
+    folder = tmp_path / "first_start=0"
+    folder.mkdir()
+    page = {"body": json.dumps({"results": [], "links": {"next": "/api/shifts"}})}
+    (folder / "part-0.json").write_text("\n".join(json.dumps(page | {"page_start": k}) for k in (0, 4)))
     reader = PagedFeedReader({"base": "b", "transport": "dir", "root": str(tmp_path), "limit": "2",
                               "partitions": "1", "retries": "0"})
     with pytest.raises(FeedPageError):

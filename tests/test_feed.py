@@ -175,7 +175,7 @@ def test_paged_reader_page_cap_and_failure(spark):
     day = dt.date(2026, 1, 1)
     t = tables(spark, [shift(f"s{i:02d}", day, 0, 60) for i in range(10)])
     root = scratch_path(spark, "test-cap")
-    write_pages(export_pages(t, limit=3), root)
+    write_pages(export_pages(t, limit=3), root, limit=3)
     ok = read_paged_feed(spark, HOST, transport="dir", root=root, limit=3, partitions=2)
     assert ok.where("status = 200").count() >= 4
     with pytest.raises(Exception, match="more than 2 pages"):
