@@ -139,3 +139,14 @@ def test_late_arrival_boundaries(spark):
     daily = daily_cost_with_late_cutoff(df).first()
     # dropped from 00:00 UTC on shift date + 8 days
     assert (daily.records, daily.late_dropped, daily.allowance_cost) == (2, 1, Decimal("2.5"))
+
+
+def test_distinct_ids_by_day_are_within_five_percent(spark, sf001):
+    from shiftflow.functions.columns import conform_id, utc_date
+    from shiftflow.operators.landed import approx_distinct_ids_by_day
+    from shiftflow.sources.tables import read_table
+    landed = read_table(spark, sf001, "shift_feed")
+    exact = dict(landed.groupBy(utc_date("fetched_at")).agg(F.count_distinct(conform_id("id"))).collect())
+    estimated = dict(approx_distinct_ids_by_day(landed).collect())
+    assert estimated.keys() == exact.keys()
+    assert all(abs(estimated[day] - count) <= 0.05 * count for day, count in exact.items())
