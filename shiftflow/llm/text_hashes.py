@@ -80,6 +80,24 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def word_beginnings(data: bytes, lengths: tuple[int, ...]) -> np.ndarray:
+    """Fingerprints of each word's first bytes, a column per length, and last of the whole word.
+
+    Words are parted as in :func:`word_hashes`. Whole words have odd numbers and beginnings even
+    ones; a beginning is 0 where the word is not longer than it.
+    """
+    found = [np.zeros((0, len(lengths) + 1), np.uint64)]
+    for piece in _pieces(data.lower()):
+        codes = np.frombuffer(piece, np.uint8)
+        edges = np.flatnonzero(np.diff(np.take(_IS_WORD, codes), prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        sums = prefix_sums(codes)
+        columns = [np.where(starts + k < ends, window_hashes(sums, starts, np.minimum(starts + k, ends)),
+                            np.uint64(0)) & ~np.uint64(1) for k in lengths]
+        found.append(np.column_stack((*columns, window_hashes(sums, starts, ends) | np.uint64(1))))
+    return np.concatenate(found)
+
+
 def shingle_set(data: bytes) -> np.ndarray:
     """Sorted fingerprints of the text's distinct five-word shingles.
 

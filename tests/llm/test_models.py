@@ -54,6 +54,28 @@ def test_toxicity_follows_the_words_of_toxic_texts(spark):
     assert score_toxicity(table, untrained).where("predicted = 1").count() == 0
 
 
+def test_toxicity_of_inflected_words_in_a_rarer_language(spark):
+    """Made-up texts in two languages: one marks toxic texts by a word, one by beginnings of words."""
+    chosen, rows = random.Random(3), []
+    endings = [a + b + c for a in "aeiou" for b in "klmnrst" for c in "aeiou"]
+    for k in range(1_500):
+        rare, toxic = k % 5 == 0, int(k % 15 < 3)
+        text = [("dru" if rare else "word") + str(chosen.randrange(400)) for _ in range(80)]
+        if not rare and toxic:
+            text[chosen.randrange(80)] = "vile"
+        elif rare and (toxic or k % 4 == 0):  # a single such word is ordinary
+            for place in range(20, 32, 4) if toxic else [20]:
+                text[place] = "grimmol" + chosen.choice(endings)
+        rows.append((k, " ".join(text), toxic, rare))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, rare boolean")
+    scored = score_toxicity(table, fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic")))
+    found = scored.where(held_out()).join(table, "doc_id").collect()
+    for rare in (False, True):
+        toxic = [r["predicted"] for r in found if r["toxic"] and r["rare"] == rare]
+        assert len(toxic) >= 10 and sum(toxic) >= 0.9 * len(toxic)
+    assert not any(r["predicted"] for r in found if not r["toxic"])
+
+
 def test_rules_equal_the_plain_patterns():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
