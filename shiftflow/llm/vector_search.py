@@ -1,7 +1,9 @@
 """Nearest neighbours by largest inner product, with multiprobe p-stable hashing.
 
-Vectors are scaled into the unit ball and given one more component that puts them on the unit
-sphere; there the largest inner product is the smallest distance. Every hash table cuts a few
+Vectors are dealt into bands of similar length. Each band is scaled into the unit ball and its
+vectors are given one more component that puts them on the unit sphere; there the largest inner
+product of a band is the smallest distance, however long the vectors of other bands are. All
+bands share the hash tables, so one visit finds the candidates of all. Every table cuts a few
 random Gaussian projections into cells. A query visits its own bucket of each table and then
 the buckets next to it, in the order in which they are most likely to hold a neighbour. The
 candidates of all tables are merged and ranked by their exact inner product.
@@ -28,6 +30,8 @@ PROJECTIONS = 10
 CELL = 2.2
 PROBES = 200
 BLOCK_QUERIES = 2_048
+# Vectors whose lengths differ by less than this factor are scaled alike.
+BAND = 1.1
 
 
 def probe_order(projections: int, probes: int) -> list[list[int]]:
@@ -67,10 +71,14 @@ class HashTables:
         self.factors = constants(projections, 6)
         self.order = probe_order(projections, probes)
 
+    def band_tops(self, norms: np.ndarray) -> np.ndarray:
+        """The largest length in the band of each length; the first band starts at the largest of all."""
+        return self.largest * BAND ** -np.floor(np.maximum(0, np.log(self.largest / norms) / np.log(BAND)))
+
     def project(self, vectors: np.ndarray, queries: bool) -> np.ndarray:
         norms = np.linalg.norm(vectors, axis=1)
-        scaled = vectors / (norms[:, None] if queries else self.largest)
-        rest = np.zeros(len(norms)) if queries else np.sqrt(np.maximum(0, 1 - (norms / self.largest) ** 2))
+        scales = norms if queries else self.band_tops(norms)
+        scaled, rest = vectors / scales[:, None], np.sqrt(np.maximum(0, 1 - (norms / scales) ** 2))
         values = np.column_stack((scaled, rest)) @ self.directions + self.offsets
         return values.reshape(len(vectors), *self.shape)
 

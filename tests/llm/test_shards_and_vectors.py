@@ -53,6 +53,24 @@ def test_neighbours_are_exact_in_score_and_nearly_complete(spark):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_neighbours_among_vectors_of_unequal_length(spark):
+    chosen = np.random.default_rng(3)
+    unit = chosen.standard_normal((10_000, 64))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    one_long = np.where(np.arange(10_000) == 5_001, 10.0, 1.0)
+    for lengths in (one_long, np.exp(chosen.standard_normal(10_000))):
+        vectors = unit * lengths[:, None]
+        table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)],
+                                      "vec_id long, embedding array<double>").coalesce(1)
+        found = nearest_neighbours(table, table.where("vec_id % 200 = 0")).collect()
+        hits = 0
+        for query in range(0, 10_000, 200):
+            scores = vectors @ vectors[query]
+            scores[query] = -np.inf
+            hits += len({r["vec_id"] for r in found if r["query_id"] == query} & {*np.argsort(-scores)[:20].tolist()})
+        assert hits >= 0.9 * 20 * 50
+
+
 def test_neighbours_of_small_tables(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest_neighbours(table, table.where("vec_id = 0")).collect()] == [(0, 1, 1, 5.0)]
