@@ -104,10 +104,14 @@ def shingle_set(data: bytes) -> np.ndarray:
     A text of fewer words counts as one shingle; one without words has none.
     """
     words = word_hashes(data)
-    if not len(words):
-        return words
-    width = min(SHINGLE_WORDS, len(words))
+    return word_windows(words, min(SHINGLE_WORDS, len(words)))
+
+
+def word_windows(words: np.ndarray, width: int) -> np.ndarray:
+    """Sorted fingerprints of the distinct runs of ``width`` words (five at most)."""
     count = len(words) - width + 1
+    if not len(words) or count < 1:
+        return np.zeros(0, np.uint64)
     sums = words[:count] * _SHINGLE_FACTORS[0]
     for k in range(1, width):
         sums += words[k:k + count] * _SHINGLE_FACTORS[k]

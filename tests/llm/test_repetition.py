@@ -13,9 +13,11 @@ def words(text):
     return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").split()
 
 
-def shingles(text):
+def shingles(text, width=None):
+    """Runs of ``width`` words; without it of five, or the whole text if it is shorter."""
     found = words(text)
-    return {tuple(found[k:k + 5]) for k in range(max(1, len(found) - 4))} if found else set()
+    width = width or min(5, len(found))
+    return {tuple(found[k:k + width]) for k in range(len(found) - width + 1)} if found else set()
 
 
 def edited_texts(count, seed, length=60):
@@ -108,8 +110,10 @@ def test_leaks_equal_brute_force(spark):
     chosen = random.Random(4)
     docs = [" ".join(["noise", *words(chosen.choice(items))[:chosen.randint(5, 60)], *edited_texts(3, k, 40)])
             for k in range(80)] + ["Tiny  ITEM", None, ""]
-    want = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items)
-            if shingles(item) and 100 * len(shingles(item) & shingles(text)) >= 75 * len(shingles(item))}
+    docs += ["a tiny item inside", "tiny, item", "item"]
+    want = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if shingles(item)
+            and 100 * len(shingles(item) & shingles(text, min(5, len(words(item))))) >= 75 * len(shingles(item))}
+    assert (len(docs) - 3, items.index("tiny item")) in want
     got = find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
                      spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want
