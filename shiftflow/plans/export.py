@@ -46,16 +46,34 @@ def with_positions(df: DataFrame, order: list[str], partitions: int | None = Non
             .drop("_part", "_row", "_offset"))
 
 
-def page_slice(shifts: DataFrame, start: int = 60, limit: int = 30) -> DataFrame:
+def position_index(shifts: DataFrame) -> DataFrame:
+    """Where each date begins in feed order: ``shift_date, first_position, shifts``.
+
+    One row per calendar date, made from the date column alone. Write it out beside the shifts and
+    hand it to :func:`page_slice`, and make it anew when shifts were added or removed.
+    """
+    counts = shifts.groupBy("shift_date").agg(F.count("*").alias("shifts"))
+    until = F.sum("shifts").over(Window.orderBy("shift_date"))
+    return counts.select("shift_date", (until - F.col("shifts")).alias("first_position"), "shifts")
+
+
+def page_slice(shifts: DataFrame, start: int = 60, limit: int = 30, index: DataFrame | None = None) -> DataFrame:
     """Shifts at feed positions ``start`` to ``start + limit - 1`` (empty past the end).
 
-    Fails unless ``start >= 0`` and ``1 <= limit <= 30``. The slice is a top-k of
-    ``start + limit`` rows: each task keeps only its best rows before merging.
+    Fails unless ``start >= 0`` and ``1 <= limit <= 30``. ``index`` is a stored
+    :func:`position_index`, or else it is derived. Only the dates that hold the page are read, however
+    deep it lies, and each of their tasks keeps no more rows than lie between the first of these dates
+    and the end of the page.
     """
     if start < 0 or not 1 <= limit <= PAGE_LIMIT:
         raise ValueError(f"need start >= 0 and 1 <= limit <= {PAGE_LIMIT}, got {start}, {limit}")
-    top = shifts.orderBy("shift_date", "shift_id").limit(start + limit)
-    pos = F.row_number().over(Window.orderBy("shift_date", "shift_id")) - 1
+    index = position_index(shifts) if index is None else index
+    held = index.where((F.col("first_position") < start + limit)
+                       & (F.col("first_position") + F.col("shifts") > start))
+    first, last, before = held.agg(F.min("shift_date"), F.max("shift_date"), F.min("first_position")).first()
+    rows = shifts.where(F.col("shift_date").between(F.lit(first), F.lit(last)))
+    top = rows.orderBy("shift_date", "shift_id").limit(start + limit - (before or 0))
+    pos = F.row_number().over(Window.orderBy("shift_date", "shift_id")) - 1 + F.lit(before or 0)
     return (top.select(pos.cast("bigint").alias("position"), *shifts.columns)
             .where(F.col("position") >= start))
 

@@ -9,7 +9,7 @@ import json
 from pyspark.sql import functions as F
 
 from shiftflow import schemas
-from shiftflow.plans.export import export_pages, page_slice
+from shiftflow.plans.export import export_pages, page_slice, position_index
 from shiftflow.sources import feed
 from tests.builders import UTC, shift, tables
 
@@ -139,6 +139,20 @@ def test_export_pages_read_back(spark):
     assert page_slice(t.shifts, 10, 7).count() == 0
 
 
+def test_deep_page_reads_only_its_dates(spark):
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=k // 7) for k in range(100)]
+    t = tables(spark, [shift(f"id-{k * 37 % 100:03d}", day, 0, 60) for k, day in enumerate(days)])
+    want = [r.shift_id for r in t.shifts.orderBy("shift_date", "shift_id").collect()]
+    index = position_index(t.shifts).cache()
+    for start, limit in ((0, 1), (6, 2), (69, 30), (95, 30)):
+        page = page_slice(t.shifts, start, limit, index)
+        assert [(r.position, r.shift_id) for r in page.orderBy("position").collect()] == \
+            list(enumerate(want))[start:start + limit]
+    # Without the other dates the page is the same.
+    needed = t.shifts.where(t.shifts.shift_date.between(days[69], days[71]))
+    assert page_slice(needed, 69, 3, index).count() == 3
+
+
 def test_fast_walk_equals_doubling_walk(spark):
     import os
     from shiftflow.sources.tables import read_table
