@@ -29,7 +29,9 @@ from shiftflow.llm.byte_encoding import ByteCodec
 from shiftflow.session import stage
 from shiftflow.sources.tables import read_table
 
-BLOCK_BYTES = 16 << 20
+# A block takes about fifty times its text in memory.
+BLOCK_BYTES = 3 << 20
+BLOCK_STEP = 64
 _BLANK = "▁"
 _WORD_START = re.compile(r"(?<=\S) ")
 
@@ -186,13 +188,11 @@ def _blocks(batches, pair: TokenizerPair, block_bytes: int):
     """Arrow batches of ``id`` and ``text``, cut into blocks of about ``block_bytes`` of text."""
     ids, texts, size = [], [], 0
     for batch in batches:
-        start, column = 0, batch.column(1)
-        for k, text in enumerate(column.to_pylist(), 1):
-            texts.append(text)
-            size += len(text or "")
-            if size >= block_bytes or k == len(batch):
-                ids.append(batch.column(0).slice(start, k - start))
-                start = k
+        for start in range(0, len(batch), BLOCK_STEP):
+            part = batch.slice(start, BLOCK_STEP)
+            ids.append(part.column(0))
+            texts += part.column(1).to_pylist()
+            size += part.column(1).nbytes
             if size >= block_bytes:
                 yield pa.concat_arrays(ids), Block(pair, texts)
                 ids, texts, size = [], [], 0
