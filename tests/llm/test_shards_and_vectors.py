@@ -11,7 +11,7 @@ from shiftflow.llm.vector_search import nearest_neighbours
 
 def test_shards_are_near_equal_and_gapless(spark):
     chosen = random.Random(6)
-    texts = ["hot text " * 30] * 900 + ["x" * chosen.randint(0, 400) for _ in range(1_500)] + [None, "", "é"]
+    texts = ["hot text " * 30] * 900 + [f"{k} " + "x" * chosen.randint(0, 395) for k in range(1_500)] + [None, "", "é"]
     docs = spark.createDataFrame([(k, text, "s") for k, text in enumerate(texts)], "doc_id long, text string, shard string")
     for piece_bytes in (1 << 30, 5_000):  # one task for each shard, and several
         rows = shard_by_size(docs, 7, piece_bytes=piece_bytes).collect()
@@ -26,6 +26,18 @@ def test_shards_are_near_equal_and_gapless(spark):
             assert (r["size"], r["text_crc32"]) == (len(data) + 8, zlib.crc32(data))
 
 
+def test_only_groups_larger_than_a_shard_are_split(spark):
+    chosen = random.Random(2)
+    texts = [f"copy {k} " * 9 for k in range(150) for _ in range(chosen.randint(2, 40))] + ["hot " * 20] * 2_500
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for piece_bytes in (1 << 30, 4_000):
+        places = {}
+        for r in shard_by_size(docs, 12, piece_bytes=piece_bytes).collect():
+            places.setdefault(texts[r["doc_id"]], []).append(r["shard"])
+        assert len(set(places.pop("hot " * 20))) > 1
+        assert all(len(set(shards)) == 1 for shards in places.values())
+
+
 def test_shards_of_small_tables(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "doc_id long, text string")
     assert shard_by_size(docs, 24).count() == 3
