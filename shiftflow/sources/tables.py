@@ -24,6 +24,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "shift_deletions": schemas.SHIFT_DELETIONS,
     "shift_feed": schemas.LANDED,
     "feed_pages": schemas.FEED_PAGES,
+    "feed_archive": schemas.FEED_PAGES,
 }
 
 

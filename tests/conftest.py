@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from shiftflow.session import ensure_checkpoint_dir
 
 TABLES = ["shifts", "breaks", "allowances", "award_interpretations", "shift_feed",
-          "feed_pages", "feed_responses", "kpi_history", "shift_deletions"]
+          "feed_pages", "feed_archive", "feed_responses", "kpi_history", "shift_deletions"]
 
 
 def data_dir(scale: str) -> str:
