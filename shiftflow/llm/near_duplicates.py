@@ -7,7 +7,7 @@ sets, in two passes:
 
 - every document meets its hub, the document that comes first in most of its bands, and others of
   that hub. This joins a group of copies at a cost that grows with its size, not with its square;
-- bands that still hold documents of several components are open. Documents tied by open bands
+- bands that still hold documents of several components are open. The documents of open bands
   meet each other, except those of the largest component, which need no more links.
 """
 
@@ -152,32 +152,51 @@ def _with_hubs(ties: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _across_components(ties: DataFrame, linked: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Blocks in which documents tied by open bands meet: ``node``, ``block``."""
+    """Blocks in which documents tied by open bands meet: ``node``, ``block``.
+
+    All documents tied by any chain of open bands can meet at once, or those of each band apart.
+    Both ways miss no pair. Of every chain the way that sends fewer texts is taken: at once for
+    groups of copies, which share most bands, apart for long chains of half-similar documents.
+    """
     ties = ties.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
         "id", "band", "first", F.coalesce("root", "id").alias("component"))
     bands_open = ties.groupBy("band").agg(
         (F.min("component") != F.max("component")).alias("open")).where("open")
-    ties = stage(ties.join(bands_open, "band").select("id", "first", "component").distinct(), "open-ties")
-    tied = connected_components(ties.select("id", "first")).withColumnRenamed("node", "id")
-    members = stage(ties.select("id", "component").distinct().join(tied, "id", "left").join(sizes, "id")
-                    .select("id", "component", "n_shingles", F.coalesce("root", "id").alias("tied")), "tied")
-
-    parts = members.groupBy("tied", "component").agg(
+    ties = stage(ties.join(bands_open, "band"), "open-ties")
+    tied = connected_components(ties.select("id", "first").distinct()).withColumnRenamed("node", "id")
+    # Of the bands that hold the same documents, one is enough.
+    apart = (ties.groupBy("band", "first").agg(F.bit_xor(F.xxhash64("id")).alias("ids"), F.count("*").alias("docs"))
+             .groupBy("first", "ids", "docs").agg(F.min("band").alias("band")).select("band"))
+    documents = (ties.select("id", "component").distinct().join(tied, "id", "left").join(sizes, "id")
+                 .select("id", "component", "n_shingles", F.coalesce("root", "id").alias("tied")))
+    documents = stage(documents, "tied")
+    members = stage(documents.withColumn("band", F.lit(None).cast("long")).unionByName(
+        ties.join(apart, "band").select("id", "band").join(documents, "id")), "members")
+
+    parts = members.groupBy("tied", "band", "component").agg(
         F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
-    groups = parts.groupBy("tied").agg(F.max(F.struct("docs", "shingles", "component")).alias("main"),
-                                       F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"))
-    groups = groups.select(
-        "tied", F.col("main.component").alias("main"), _blocks(F.col("main.docs"), F.col("main.shingles")).alias("low"),
-        _blocks(F.col("docs") - F.col("main.docs"), F.col("shingles") - F.col("main.shingles")).alias("rest"))
+    groups = parts.groupBy("tied", "band").agg(F.max(F.struct("docs", "shingles", "component")).alias("main"),
+                                               F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"))
+    groups = stage(groups.select(
+        "tied", "band", "docs", "main", _blocks(F.col("main.docs"), F.col("main.shingles")).alias("low"),
+        _blocks(F.col("docs") - F.col("main.docs"), F.col("shingles") - F.col("main.shingles")).alias("rest")), "groups")
+    # Each document of the largest component goes to every block of the others, these to all blocks but their own.
+    sent = F.col("main.docs") * F.col("rest") + (F.col("docs") - F.col("main.docs")) * (F.col("low") + F.col("rest") - 1)
+    ways = groups.groupBy("tied").agg((F.sum(F.when(F.col("band").isNull(), sent))
+                                       <= F.sum(F.when(F.col("band").isNotNull(), sent))).alias("at_once"))
+    groups = (groups.join(ways, "tied").where(F.col("at_once") == F.col("band").isNull())
+              .select(F.col("tied").alias("_tied"), F.col("band").alias("_band"), F.col("main.component").alias("main"),
+                      "low", "rest"))
     # The largest component fills the blocks below ``low``, the others those from there on.
     in_main, spread, last = F.col("component") == F.col("main"), F.xxhash64("id"), F.col("low") + F.col("rest") - 1
     own = F.when(in_main, F.pmod(spread, "low")).otherwise(F.col("low") + F.pmod(spread, "rest"))
     others = F.sequence(F.when(in_main, F.col("low")).otherwise(0), last)
     pairs = F.transform(F.array_remove(others, F.col("own")),
                         lambda other: F.struct(F.least("own", other).alias("a"), F.greatest("own", other).alias("b")))
-    return (members.join(groups, "tied").withColumn("own", own)
-            .select(F.col("id").alias("node"), "tied", F.explode(pairs).alias("pair"))
-            .select("node", F.xxhash64("tied", "pair").alias("block")))
+    is_member = (F.col("tied") == F.col("_tied")) & F.col("band").eqNullSafe(F.col("_band"))
+    return (members.join(groups, is_member).withColumn("own", own)
+            .select(F.col("id").alias("node"), "tied", "band", F.explode(pairs).alias("pair"))
+            .select("node", F.xxhash64("tied", "band", "pair").alias("block")))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

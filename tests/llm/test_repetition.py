@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+from shiftflow.llm import near_duplicates
 from shiftflow.llm.benchmark_leaks import find_leaks
 from shiftflow.llm.components import connected_components
 from shiftflow.llm.near_duplicates import near_duplicate_groups
@@ -70,6 +71,23 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_chains_of_half_similar_texts_cost_in_proportion(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 10)
+    placed, place = [], near_duplicates._across_components
+
+    def counted(*tables):
+        blocks = place(*tables)
+        placed.append(blocks.count())
+        return blocks
+
+    monkeypatch.setattr(near_duplicates, "_across_components", counted)
+    for n in (200, 800):  # every text shares two thirds of its words with the next one
+        docs = spark.createDataFrame([(k, " ".join(f"w{30 * k + j}" for j in range(90))) for k in range(n)],
+                                     "doc_id long, text string")
+        assert near_duplicate_groups(docs).where("kept").count() == n
+    assert 0 < placed[1] < 6 * placed[0]
+
+
 def test_near_duplicates_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     assert sorted(map(str, near_duplicate_groups(docs).collect())) == sorted(
