@@ -65,3 +65,13 @@ def test_nested_and_flat_costs_agree(spark, base):
     nested = tables.shifts.select("shift_id", "shift_cost")
     flat = costs.shift_cost(tables)
     assert_same_rows(nested.collect(), flat.collect(), "nested vs flat")
+
+
+def test_equal_records_are_found_where_versions_meet(spark, base):
+    # Keyed rows move for the join with their newest time, unkeyed ones to drop repeats, and no row twice.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(latest_versions(read_table(spark, base, "shift_feed")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 4, plan

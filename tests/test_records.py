@@ -150,3 +150,11 @@ def test_distinct_ids_by_day_are_within_five_percent(spark, sf001):
     estimated = dict(approx_distinct_ids_by_day(landed).collect())
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[day] - count) <= 0.05 * count for day, count in exact.items())
+
+
+def test_sound_new_keys_need_no_lookup(spark):
+    child = [("b" + U1[1:], 1767258000000, 1767259000000, True)]
+    batch = normalize(landed(spark, [rec(U1, breaks=child), rec(U2), rec(U3, date="none")]), keep_exact_cost=True)
+    kept = []
+    integrity.assess(batch, tables(spark), lambda name, df: kept.extend(df.collect()) or df)
+    assert [(r.table_name, bytes(r.id).hex()) for r in kept] == [("shifts", U3.replace("-", ""))]
