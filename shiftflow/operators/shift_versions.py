@@ -57,14 +57,19 @@ def shift_history(landed: DataFrame) -> DataFrame:
 
 
 def extend_history(history: DataFrame, later: DataFrame) -> DataFrame:
-    """``history`` with records fetched after all of its own, as if all had been loaded at once."""
+    """``history`` with records fetched after all of its own, as if all had been loaded at once.
+
+    Only the current states of shifts that were fetched again are compared anew.
+    """
     is_open = F.col("valid_to").isNull()
-    current = history.where(is_open)
+    fetched = later.where(~is_unkeyed()).select(version_key().alias("shift_id")).distinct()
+    current = history.where(is_open).join(fetched, "shift_id", "left_semi")
+    untouched = history.where(is_open).join(fetched, "shift_id", "left_anti")
     last = current.groupBy("shift_id").agg(F.max("version").alias("_last"))
     known = current.select(F.col("shift_id").alias("id"), F.col("valid_from").alias("fetched_at"), *CONTENT)
     renewed = shift_history(known.unionByName(later.select("id", "fetched_at", *CONTENT)))
     version = F.col("version") + F.coalesce(F.col("_last") - 1, F.lit(0))
-    return history.where(~is_open).unionByName(
+    return history.where(~is_open).unionByName(untouched).unionByName(
         renewed.join(last, "shift_id", "left").withColumn("version", version.cast("int")).drop("_last"))
 
 
