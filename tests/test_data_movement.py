@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shiftflow.operators import shift_versions
 from shiftflow.operators.shift_versions import CONTENT
 from shiftflow.plans.copy_sync import row_differences
+from shiftflow.streaming.state import newest_rows
 from tests.helpers import assert_same_rows
 from tests.test_plans import plan_text
 from tests.test_records import T0, U1, U2, landed, rec
@@ -27,3 +28,14 @@ def test_history_compares_refetched_shifts_alone(spark, monkeypatch):
 def test_copies_are_compared_in_one_shuffle(spark):
     rows = spark.range(10).select(F.col("id").cast("string"), F.lit("x").alias("a"))
     assert plan_text(row_differences(rows, rows, "id")).count("Exchange hashpartitioning") == 1
+
+
+def test_newest_rows_move_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(10).selectExpr("id % 3 AS _key", "id AS _version", "id AS _fp", "'x' AS content")
+        plan = plan_text(newest_rows(rows))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The rows, and their keys with the newest versions before and after these are found.
+    assert plan.count("Exchange hashpartitioning") == 3, plan
