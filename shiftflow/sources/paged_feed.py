@@ -27,6 +27,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 FETCH_SCHEMA = ("fetch_id bigint, feed_base string, url string, status int, body string, "
                 "fetched_at timestamp")
 FOLDER_PAGES = 1_000
+BATCH_PAGES = 100
 
 
 class FeedPageError(RuntimeError):
@@ -123,6 +124,16 @@ class PagedFeedReader(DataSourceReader):
         raise FeedPageError(f"page at offset {start} failed with status {status}: {body[:200]}")
 
     def read(self, partition: _Stride):
+        """The partition's fetches, in batches of ``BATCH_PAGES``, so few page bodies are in memory at once."""
+        import itertools
+
+        import pyarrow as pa
+        schema = pa.schema([("fetch_id", pa.int64()), ("feed_base", pa.string()), ("url", pa.string()),
+                            ("status", pa.int32()), ("body", pa.string()), ("fetched_at", pa.timestamp("us", tz="UTC"))])
+        for rows in itertools.batched(self.fetches(partition), BATCH_PAGES):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    def fetches(self, partition: _Stride):
         run = FOLDER_PAGES if self.transport == "dir" else 1
         page = partition.index * run
         while True:

@@ -1,12 +1,14 @@
 """Jobs move and hold no more rows than their work needs (every row is made up for the test)."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from shiftflow.operators import shift_versions
 from shiftflow.operators.shift_versions import CONTENT
 from shiftflow.plans.copy_sync import row_differences
+from shiftflow.sources.paged_feed import BATCH_PAGES, PagedFeedReader
 from shiftflow.streaming.state import newest_rows
 from tests.helpers import assert_same_rows
 from tests.test_plans import plan_text
@@ -39,3 +41,15 @@ def test_newest_rows_move_once(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     # The rows, and their keys with the newest versions before and after these are found.
     assert plan.count("Exchange hashpartitioning") == 3, plan
+
+
+def test_pages_are_read_in_small_batches(tmp_path):
+    folder = tmp_path / "first_start=0"
+    folder.mkdir()
+    pages = [{"page_start": k, "body": json.dumps({"results": [], "links": {"next": "/api/shifts"} if k < 249 else {}})}
+             for k in range(250)]
+    (folder / "part-0.json").write_text("\n".join(map(json.dumps, pages)))
+    reader = PagedFeedReader({"base": "b", "transport": "dir", "root": str(tmp_path), "limit": "1", "partitions": "1"})
+    batches = list(reader.read(reader.partitions()[0]))
+    assert [b.num_rows for b in batches] == [BATCH_PAGES, BATCH_PAGES, 250 - 2 * BATCH_PAGES]
+    assert [start for b in batches for start in b.column("fetch_id").to_pylist()] == list(range(250))
