@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftflow.operators import shift_versions
 from shiftflow.operators.shift_versions import CONTENT
+from shiftflow.plans.bundle import same_rows
 from shiftflow.plans.copy_sync import row_differences
 from shiftflow.sources.paged_feed import BATCH_PAGES, PagedFeedReader
 from shiftflow.streaming.state import newest_rows
@@ -32,6 +33,13 @@ def test_copies_are_compared_in_one_shuffle(spark):
     assert plan_text(row_differences(rows, rows, "id")).count("Exchange hashpartitioning") == 1
 
 
+def test_tables_are_compared_in_one_shuffle(spark):
+    rows = spark.createDataFrame([("x", None), ("x", None), ("y", 1)], "a string, b int")
+    same = same_rows(rows, rows.orderBy("a"))
+    assert plan_text(same).count("Exchange hashpartitioning") == 1
+    assert same.first()["equal"] and not same_rows(rows, rows.distinct()).first()["equal"]
+
+
 def test_newest_rows_move_once(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
