@@ -215,7 +215,8 @@ def continue_series(spark: SparkSession, source: str, landed: DataFrame, deletio
 
 def _write(series: DataFrame, states: DataFrame, target: str) -> None:
     states.write.parquet(f"{target}/states")
-    series.coalesce(1).write.parquet(f"{target}/series")  # six rows for each calendar date
+    # Only the finished rows, six for each calendar date, meet in one task, not the joins behind them.
+    series.repartition(1).write.parquet(f"{target}/series")
 
 
 def run_kpi_upkeep(spark: SparkSession, base: str) -> DataFrame:

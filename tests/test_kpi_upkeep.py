@@ -3,10 +3,14 @@
 import datetime as dt
 import random
 from decimal import Decimal
+from pathlib import Path
+
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from shiftflow import schemas
 from shiftflow.operators.kpis import kpi_snapshot
-from shiftflow.plans.kpi_upkeep import continue_series, start_series
+from shiftflow.plans.kpi_upkeep import _write, continue_series, start_series
 from shiftflow.session import scratch_path
 from tests.builders import allowance, brk, shift, tables
 from tests.helpers import assert_same_rows
@@ -87,3 +91,11 @@ def test_no_changes_and_empty_store(spark):
     continue_series(spark, f"{target}/first", none, asked, f"{target}/second")
     rows = spark.read.parquet(f"{target}/second/series").collect()
     assert sorted((r["kpi_value"] is None) for r in rows) == [False] + [True] * 5
+
+
+def test_one_file_is_written_but_its_rows_are_made_by_many_tasks(spark):
+    made_in = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    target = scratch_path(spark, "kept")
+    _write(spark.range(0, 8, 1, 4).select(made_in("id").alias("task")), spark.range(1), target)
+    assert {r["task"] for r in spark.read.parquet(f"{target}/series").collect()} == {0, 1, 2, 3}
+    assert len(list(Path(target.removeprefix("file:"), "series").glob("*.parquet"))) == 1
